@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.session import checkpoint_dir
+
 # The largest catalogue (number of restaurants) that is shipped whole to every
 # task as one array.  Catalogues are small reference tables; a larger one is an
 # error rather than a silent slow path.
@@ -51,3 +55,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """End a plan here: write ``df`` as a Parquet table in the shared checkpoint
+    folder and read it back.
+
+    Used where a result is read more than once and must be the same each
+    time (an iterative job's state, or rows numbered after a sampled range
+    shuffle), and where a lost executor must not replay earlier steps.  The
+    scan also gives the optimizer real file statistics.  Each call writes a
+    fresh folder, ``<checkpoint dir>/tastegrid-cut-<uuid>``.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tastegrid-cut-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

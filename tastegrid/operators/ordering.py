@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.operators.common import attach_scalars
+from tastegrid.operators.common import attach_scalars, cut_lineage
 from tastegrid.session import shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -31,14 +31,17 @@ def positions(df: DataFrame, order: Sequence[str | Column], group: Sequence[str]
 
     ``order`` (after ``group``) must identify rows uniquely.  Cost: one range
     shuffle plus a per-partition size table and, with groups, a small
-    aggregate of group starts.
+    aggregate of group starts, and one write of the tagged rows.
     """
     keys = [F.col(g).asc() for g in group] + [_as_col(c) for c in order]
     n_parts = max(1, shuffle_partitions(df.sparkSession))
     ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    # The range bounds come from a sample, which may differ if the rows were
+    # computed again; the tagged rows are written once so that the size
+    # table and the numbering below read the same partitions.
+    tagged = cut_lineage(ranged.withColumn("_mid", F.monotonically_increasing_id())
+                         .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
+                         .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, safe to broadcast.
     offsets = sizes.select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import clip_to_scale
-from tastegrid.session import checkpoint_dir
 
 
 class RatingModel:
@@ -29,9 +28,3 @@ def global_mean(train: DataFrame) -> float:
 def finish(pred: DataFrame, raw: str = "_raw") -> DataFrame:
     """Clip the raw estimate into the scale as ``prediction``."""
     return pred.withColumn("prediction", clip_to_scale(F.col(raw))).drop(raw)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint to the shared folder, ending the plan of an iterative job here."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

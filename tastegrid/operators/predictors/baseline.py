@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.common import MAX_CATALOGUE
-from tastegrid.operators.predictors.base import RatingModel, cut_lineage, finish, global_mean
+from tastegrid.operators.common import MAX_CATALOGUE, cut_lineage
+from tastegrid.operators.predictors.base import RatingModel, finish, global_mean
 
 
 @dataclass

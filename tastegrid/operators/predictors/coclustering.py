@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import split_hash
-from tastegrid.operators.common import MAX_CATALOGUE
-from tastegrid.operators.predictors.base import RatingModel, cut_lineage, finish, global_mean
+from tastegrid.operators.common import MAX_CATALOGUE, cut_lineage
+from tastegrid.operators.predictors.base import RatingModel, finish, global_mean
 
 
 @dataclass

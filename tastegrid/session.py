@@ -26,7 +26,7 @@ def build_session(master: str | None = None, app_name: str = "tastegrid", conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for reliable checkpoints, as the cluster names it.
 
-    Iterative jobs cut their lineage with ``DataFrame.checkpoint()`` so that a
+    Iterative jobs cut their lineage with a table written there so that a
     lost executor never forces a replay of every earlier round.  The folder is
     read from ``spark.checkpoint.dir`` (or an already-set SparkContext
     checkpoint folder); it must be on storage every executor can reach.
