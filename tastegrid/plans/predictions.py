@@ -9,12 +9,15 @@ the scale).
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import format_four_decimals, parse_label_id
-from tastegrid.operators.evaluation import holdout_split
+from tastegrid.operators.common import cut_lineage
+from tastegrid.operators.evaluation import assign_folds, holdout_split, rmse
+from tastegrid.operators.profiles import dense_core
 from tastegrid.operators.predictors.baseline import baseline_sql, fit_baseline
 from tastegrid.operators.predictors.coclustering import fit_co_clustering, fit_normal
 from tastegrid.operators.predictors.factorization import fit_biased_mf, fit_nmf, fit_svdpp
@@ -136,6 +139,62 @@ def predict_request_template(spark: SparkSession, folder: str, out: str | None =
 predict_request_template.last_holdout_mae = None
 
 
+ALGORITHMS = ("normal", "baseline", "knn_basic", "knn_means", "knn_zscore", "knn_baseline", "svd", "svdpp",
+              "nmf", "slope_one", "co_clustering")
+
+
+def fit_algorithm(name: str, train: DataFrame, items: DataFrame, seed: int = 0):
+    """Fit one of ``ALGORITHMS`` at its default settings."""
+    if name == "normal":
+        return fit_normal(train, seed)
+    if name == "baseline":
+        return fit_baseline(train)
+    if name.startswith("knn_"):
+        return fit_knn(train, items, name.removeprefix("knn_"))
+    if name == "svd":
+        return fit_biased_mf(train, seed=seed)
+    if name == "svdpp":
+        return fit_svdpp(train)
+    if name == "nmf":
+        return fit_nmf(train)
+    if name == "slope_one":
+        return fit_slope_one(train, items)
+    if name == "co_clustering":
+        return fit_co_clustering(train, seed=seed)
+    raise ValueError(f"unknown algorithm {name}")
+
+
+def compare_predictors(spark: SparkSession, folder: str, algorithms=ALGORITHMS, folds: int = 3,
+                       seed: int = 0) -> DataFrame:
+    """Leaderboard of predictors by cross-validated RMSE on the dense core.
+
+    The core's ratings get one fold each from a seeded hash of the pair, shared
+    by every algorithm.  For each algorithm and fold the model is fitted on
+    the other folds and scored on this one; fit and test times are wall-clock
+    seconds of those Spark jobs.  Returns algorithm, test_rmse (mean of the
+    fold RMSEs), fit_time and test_time (means per fold), sorted by test_rmse.
+    """
+    core = cut_lineage(assign_folds(dense_core(load_valid(spark, folder)), folds, seed))
+    items = read_item_ids(spark, folder)
+    rows = []
+    for name in algorithms:
+        rmses, fit_times, test_times = [], [], []
+        for f in range(folds):
+            train = core.where(F.col("fold") != f).drop("fold")
+            test = core.where(F.col("fold") == f).drop("fold")
+            start = time.perf_counter()
+            model = fit_algorithm(name, train, items, seed)
+            fitted = time.perf_counter()
+            fold_rmse = rmse(model.predict(test))
+            done = time.perf_counter()
+            rmses.append(float(fold_rmse) if fold_rmse is not None else float("nan"))
+            fit_times.append(fitted - start)
+            test_times.append(done - fitted)
+        rows.append((name, sum(rmses) / folds, sum(fit_times) / folds, sum(test_times) / folds))
+    board = spark.createDataFrame(rows, "algorithm string, test_rmse double, fit_time double, test_time double")
+    return board.orderBy("test_rmse", "algorithm")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _BASE = baseline_sql(VALID_RATINGS_SQL)
