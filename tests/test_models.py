@@ -156,3 +156,18 @@ def test_co_clustering_predicts_in_scale_and_defaults(spark):
     got = {(x.user_id, x.item_id): x.prediction for x in model.predict(pairs).collect()}
     assert all(-10 <= v <= 10 for v in got.values())
     assert got[(9, 1)] == pytest.approx(model.mu)
+
+
+def test_neighbour_values_rule():
+    from tastegrid.operators.imputation import neighbour_values
+    donor_items = np.array([1, 3, 3, 6])
+    donor_pos = np.array([0, 1, 2, 0])
+    ratings = np.array([2.0, 4.0, -1.0, 8.0])
+    # Restaurant 3: two gap-0 ratings among the first k=2, so their plain mean.
+    # Restaurant 4: gaps 1, 1 (positions 2 then 1), k=2, weighted by 1/gap.
+    # Restaurant 5: gaps 1 (item 6), 2, 2 with k=3: position 2 wins the tie at gap 2 over position 1.
+    got = neighbour_values(np.array([3, 4, 5]), donor_items, donor_pos, ratings, 2)
+    assert got[0] == pytest.approx(1.5)
+    assert got[1] == pytest.approx(1.5)
+    want5 = (8.0 / 1 + -1.0 / 2) / (1 / 1 + 1 / 2)
+    assert got[2] == pytest.approx(want5)

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tastegrid.plans import imputation as IM
 from tastegrid.plans import predictions as PR
 from tastegrid.plans import similarity as SIM
 from tastegrid.plans import store as S
@@ -31,6 +32,8 @@ JOBS = {
     "baseline_request_predictions": (PR.baseline_request_predictions, PR.BASELINE_REQUEST_PREDICTIONS_SQL),
     "user_cosine_positive": (SIM.user_cosine_positive, SIM.USER_COSINE_POSITIVE_SQL),
     "user_cosine_top_neighbours": (SIM.user_cosine_top_neighbours, SIM.USER_COSINE_TOP_NEIGHBOURS_SQL),
+    "impute_cohort_batches": (IM.impute_cohort_batches, IM.IMPUTE_COHORT_BATCHES_SQL),
+    "impute_top_users": (IM.impute_top_users, IM.IMPUTE_TOP_USERS_SQL),
 }
 
 
