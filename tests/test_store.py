@@ -34,6 +34,7 @@ JOBS = {
     "user_cosine_top_neighbours": (SIM.user_cosine_top_neighbours, SIM.USER_COSINE_TOP_NEIGHBOURS_SQL),
     "impute_cohort_batches": (IM.impute_cohort_batches, IM.IMPUTE_COHORT_BATCHES_SQL),
     "impute_top_users": (IM.impute_top_users, IM.IMPUTE_TOP_USERS_SQL),
+    "impute_cluster_batches": (IM.impute_cluster_batches, IM.IMPUTE_CLUSTER_BATCHES_SQL),
 }
 
 
