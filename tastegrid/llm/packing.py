@@ -26,15 +26,17 @@ SEQUENCE = 2048
 #: How the byte-level vocabulary splits texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
+#: The vocabulary's one special token, which keeps its id where a text spells it out.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 def load_encoder(folder: str):
-    """The 50k byte-level vocabulary from its rank file; special tokens are ordinary text."""
+    """The 50k byte-level vocabulary from its rank file, with its special token."""
     import tiktoken
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def cut_document(n_ids: int, most: int = SEQUENCE) -> list[tuple[int, int]]:
@@ -45,12 +47,12 @@ def cut_document(n_ids: int, most: int = SEQUENCE) -> list[tuple[int, int]]:
 
 def _piece_maker(folder: str, most: int):
     def make():
-        encode = load_encoder(folder).encode_ordinary
+        encode = load_encoder(folder).encode
 
         def pieces(texts):
             out = []
             for text in texts.to_pylist():
-                ids = np.array([*encode(text), END_ID], "<u4")
+                ids = np.array([*encode(text, allowed_special="all"), END_ID], "<u4")
                 out.append([{"start": a, "length": n, "ids_crc32": zlib.crc32(ids[a:a + n])}
                             for a, n in cut_document(len(ids), most)])
             return {"pieces": out}
