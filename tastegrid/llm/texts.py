@@ -35,8 +35,11 @@ def numbered(docs: DataFrame, key: str | None, *columns: str) -> DataFrame:
     return docs.select(row.alias("row"), *columns)
 
 
-def _slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    block = np.cumsum(sizes) // SLICE_BYTES
+def slices(batch: pa.RecordBatch, *columns: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about SLICE_BYTES of the text columns at the given places."""
+    if not batch.num_rows:
+        return
+    block = np.cumsum(sum(pc.binary_length(batch.column(c)).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
@@ -57,9 +60,7 @@ def with_text_columns(docs: DataFrame, keep: list, added: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for whole in batches:
-            if not whole.num_rows:
-                continue
-            for batch in _slices(whole, pc.binary_length(whole.column(whole.num_columns - 1)).to_numpy()):
+            for batch in slices(whole, whole.num_columns - 1):
                 new = compute(batch.column(batch.num_columns - 1))
                 columns = [c.cast(f.type) for c, f in zip(batch.columns[:-1], arrow)]
                 columns += [v.cast(f.type) if isinstance(v := new[f.name], pa.Array) else pa.array(v, f.type)
