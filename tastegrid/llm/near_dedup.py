@@ -30,8 +30,8 @@ WORDS = 5
 PERCENT = 75
 #: A pair at the least similarity shares none of the bands once in four million cases: (1 - 0.75 ** 4) ** 40.
 BANDS, PER_BAND = 40, 4
-#: One more sample from each of so many bins of the shingles' hashes goes into a bitmap of so many bits.
-BINS, BITS = 1024, 2048
+#: The sketch folds a set's so many smallest hashes into a bitmap of so many bits.
+SAMPLES, BITS = 4096, 2048
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -64,12 +64,8 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def odd_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity bitmap of the least hash of every bin that has one."""
-    mixed = shingles * GOLDEN  # as the shingles are sorted by value, bins come from other bits
-    order = np.lexsort((mixed, bins := mixed % np.uint64(BINS)))
-    first = np.flatnonzero(np.diff(bins[order], prepend=np.uint64(BINS)))
-    samples = mixed[order][first]
-    places = ((samples ^ (samples >> np.uint64(32))) * GOLDEN >> np.uint64(64 - BITS.bit_length() + 1)).astype(np.int64)
+    """Parity bitmap of the smallest hashes."""
+    places = (shingles[:SAMPLES] * GOLDEN >> np.uint64(64 - BITS.bit_length() + 1)).astype(np.int64)
     return np.packbits(np.bincount(places, minlength=BITS).astype(np.uint8) & 1).view(np.int64)
 
 
@@ -89,17 +85,19 @@ def _describe():
 def may_link(n_a: Column, n_b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """Whether sizes and sketches leave room for the least similarity.
 
-    At that similarity the union's size follows from the two sizes, and from it how many bins
-    are in use and how many of their samples agree.  Five standard deviations are allowed for.
+    Sets that fit into the sketch differ in at most a known number of hashes at that
+    similarity, and no more bits than that can be odd.  For larger sets and crowded bitmaps, five standard
+    deviations are allowed for.
     """
     j = PERCENT / 100
-    filled = lambda n: BINS * (1 - F.exp(-n / BINS))
-    union = (n_a + n_b) / (1 + j)
-    bins = filled(union)
-    differ = filled(n_a) + filled(n_b) - 2 * j * bins + 10 * F.sqrt(j * (1 - j) * bins * F.greatest(F.lit(0.0), 1 - bins / union) + 0.2)
-    most = BITS / 2 * (1 - F.exp(-2 * differ / BITS)) + 5 * F.sqrt(1 + differ * differ / BITS)
+    common = (n_a + n_b) * j / (1 + j)
+    share = F.least(F.lit(1.0), SAMPLES / F.greatest(n_a, n_b))
+    differ = F.least(n_a, F.lit(SAMPLES)) + F.least(n_b, F.lit(SAMPLES)) - 2 * common * share + F.when(
+        share < 1, 10 * F.sqrt(F.lit(SAMPLES / 4))).otherwise(1e-6)
+    left = F.exp(-4 * differ / BITS)
+    crowded = BITS / 2 * (1 - F.sqrt(left)) + 5 * F.sqrt(BITS / 4 * (1 - left) - differ * left + 1)
     odd = sum((F.bit_count(sketch_a[i].bitwiseXOR(sketch_b[i])) for i in range(1, BITS // 64)), F.bit_count(sketch_a[0].bitwiseXOR(sketch_b[0])))
-    return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & (odd <= most)
+    return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & (odd <= F.least(differ, crowded))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
