@@ -68,15 +68,16 @@ def exact_duplicates(docs: DataFrame, key: str | None = None) -> DataFrame:
     chunks = prints.select("row", F.posexplode(F.arrays_zip("prints", "digests")).alias("place", "chunk")).select(
         "row", "place", "chunk.prints", "chunk.digests")
     # The dictionary: a print names one chunk; should two chunks share a print, their number tells them apart.
-    dictionary = chunks.select("prints", "digests").distinct().withColumn(
-        "number", F.row_number().over(Window.partitionBy("prints").orderBy("digests")))
+    # Written out, like the groups below, so that joins may split the rows of a chunk or text that many share.
+    dictionary = cut_lineage(chunks.select("prints", "digests").distinct().withColumn(
+        "number", F.row_number().over(Window.partitionBy("prints").orderBy("digests"))))
     lists = chunks.join(dictionary, ["prints", "digests"]).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("place", "prints", "number"))).alias("recipe"))
     listed = cut_lineage(prints.select("row", "doc_id", "points", "text_sha256").join(lists, "row", "left").select(
         "row", "doc_id", "points", "text_sha256", F.coalesce("recipe", F.array().cast(lists.schema["recipe"].dataType)).alias("recipe")))
-    stays = listed.groupBy("recipe").agg(
+    stays = cut_lineage(listed.groupBy("recipe").agg(
         F.count("*").alias("group_size"),
-        F.max(F.struct("points", (-F.col("doc_id")).alias("order"), (-F.col("row")).alias("first"))).alias("best"))
+        F.max(F.struct("points", (-F.col("doc_id")).alias("order"), (-F.col("row")).alias("first"))).alias("best")))
     return listed.join(stays, "recipe").select(
         "row", "doc_id", (-F.col("best.order")).alias("keep_id"), "group_size",
         (F.col("row") == -F.col("best.first")).alias("kept"), "text_sha256")
