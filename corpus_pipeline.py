@@ -12,17 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm import exact_dedup, mixing, near_dedup, packing, quality
-from tastegrid.llm.texts import read_documents
+from tastegrid.llm.texts import ROW_KEY, read_documents, with_row_key
 from tastegrid.operators.common import cut_lineage
 
-ROW = "__row__"
-
 
 def _keep(docs: DataFrame, decide, verdict: str) -> DataFrame:
     """The rows of ``docs`` for which ``decide`` returns a true ``verdict``."""
-    rows = cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
-    kept = decide(rows, key=ROW).where(verdict).select(F.col("row").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").drop(ROW)
+    rows = with_row_key(docs)
+    kept = decide(rows, key=ROW_KEY).where(verdict).select(F.col("row").alias(ROW_KEY))
+    return rows.join(kept, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def reject_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm.graphs import components
-from tastegrid.llm.texts import as_bytes, numbered, read_documents, slices, with_text_columns
+from tastegrid.llm.texts import ROW_KEY, as_bytes, numbered, read_documents, slices, with_row_key, with_text_columns
 from tastegrid.operators.common import cut_lineage
 
 WORDS = 5
@@ -129,11 +129,12 @@ def near_duplicates(docs: DataFrame, key: str | None = None) -> DataFrame:
     are linked if 100 * intersection >= 75 * union.  Returns row, doc_id, n_shingles,
     component_id (the smallest doc_id that links reach), kept (doc_id = component_id) and
     first (true for exactly one row of each group, also where ids are null or repeated).  Null and blank texts are
-    linked with nothing.  An empty table gives an empty result.
+    linked with nothing.  An empty table gives an empty result.  ``key`` names a column
+    that numbers the rows, the same each time ``docs`` is computed.
     """
-    # The texts are written along: numbers given to rows may change if ``docs`` is computed again.
+    base = numbered(docs if key else with_row_key(docs), key or ROW_KEY, "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     described = cut_lineage(with_text_columns(
-        numbered(docs, key, "doc_id", F.coalesce("text", F.lit("")).alias("text")), ["row", "doc_id", "text"], "n_shingles bigint, print binary, bands array<bigint>, sketch array<bigint>", _describe))
+        base, ["row", "doc_id"], "n_shingles bigint, print binary, bands array<bigint>, sketch array<bigint>", _describe))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
     nodes = cut_lineage(described.where("n_shingles > 0").groupBy("print").agg(F.min("row").alias("row"), F.min(order).alias("best")))
 
@@ -142,7 +143,7 @@ def near_duplicates(docs: DataFrame, key: str | None = None) -> DataFrame:
     centres = cut_lineage(bands.groupBy("band").agg(F.min("row").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n"))
     shared = cut_lineage(bands.join(centres, "band"))
     members = shared.select("row").distinct()
-    members = cut_lineage(described.select("row", "n_shingles", "sketch", "text").join(members, "row"))
+    members = cut_lineage(described.select("row", "n_shingles", "sketch").join(members, "row").join(base.select("row", "text"), "row"))
     side = lambda s: members.select(F.col("row").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}"))
     similar = may_link(*(F.col(c) for c in ("n_a", "n_b", "sketch_a", "sketch_b")))
 

@@ -7,17 +7,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastegrid.operators.common import cut_lineage
 from tastegrid.sources.tables import read_table
 
 #: Characters that separate words, as a regular-expression class.
 SPACE = r"[\x20\x09-\x0D]"
 #: Texts are handed to a task's function in slices of about this many bytes.
 SLICE_BYTES = 8 << 20
+ROW_KEY = "__row__"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +38,24 @@ def numbered(docs: DataFrame, key: str | None, *columns: str) -> DataFrame:
     return docs.select(row.alias("row"), *columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ROW_KEY, a number per row that stays the same however often the frame is computed.
+
+    Tables read from files number their rows by file and place, which also holds when an executor is lost and the
+    files are split anew.  Other frames are written out with their numbers.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("__file__"), F.col("_metadata.row_index").alias("__place__"))
+    except AnalysisException:
+        return cut_lineage(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+    files = sorted(r[0] for r in placed.select("__file__").distinct().collect())  # one short name per file
+    if not files:
+        return docs.withColumn(ROW_KEY, F.lit(0).cast("bigint"))
+    order = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], "__file__ string, __base__ bigint")
+    return placed.join(F.broadcast(order), "__file__").withColumn(ROW_KEY, F.col("__base__") + F.col("__place__")).drop(
+        "__file__", "__place__", "__base__")
+
+
 def slices(batch: pa.RecordBatch, *columns: int) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of about SLICE_BYTES of the text columns at the given places."""
     if not batch.num_rows:
