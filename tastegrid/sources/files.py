@@ -71,6 +71,10 @@ def read_predictions(spark: SparkSession, paths, sep: str = ",", header: bool =
     return df.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
 
 
+#: Labels are written as they are; the CSV writer would trim white space.
+AS_GIVEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_answers(df: DataFrame, path: str, sep: str = ";", order: str = "line_no", single_file: bool = False,
                   mode: str = "overwrite") -> None:
     """Write headerless answers sorted by ``order``.
@@ -82,7 +86,7 @@ def write_answers(df: DataFrame, path: str, sep: str = ";", order: str = "line_n
     out = df.orderBy(order)
     if single_file:
         out = out.coalesce(1)
-    out.drop(order).write.mode(mode).option("header", False).option("sep", sep).csv(path)
+    out.drop(order).write.mode(mode).option("header", False).option("sep", sep).options(**AS_GIVEN).csv(path)
 
 
 def write_predictions(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
@@ -90,7 +94,7 @@ def write_predictions(df: DataFrame, path: str, sep: str = ",", mode: str = "ove
     """Write labelled predictions; a header when overwriting, none when appending (unless told)."""
     if header is None:
         header = mode == "overwrite"
-    df.write.mode(mode).option("header", header).option("sep", sep).csv(path)
+    df.write.mode(mode).option("header", header).option("sep", sep).options(**AS_GIVEN).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
