@@ -1,15 +1,14 @@
-"""Matrix-factorisation predictors built on MLlib's ALS and distributed ridge solves.
-
-- Biased MF: ``mu + b_u + b_i + p_u . q_i``.  The biases come from the
-  baseline fit; ALS then factorises the residuals.  (ALS replaces sequential
-  SGD: same prediction formula, different solver, so numbers differ.)
-- NMF: ratings shifted onto [0, 20], factorised with non-negative ALS and
-  shifted back; no biases.
-- SVD++: ``mu + b_u + b_i + q_i . (p_u + |N(u)|^-1/2 sum_j y_j)``, fitted by
-  alternating ridge solves for p (per user, bounded groups) and q (per item,
-  from map-side summed normal equations) and a gradient step for y.
-
-ALS needs 32-bit ids; larger ids are rejected rather than silently wrapped.
+"""Matrix-factorisation predictors: one alternating solver for all three.
+
+- Biased MF: ``mu + b_u + b_i + p_u . q_i`` on top of the baseline's biases.
+- SVD++: ``mu + b_u + b_i + q_i . (p_u + |N(u)|^-1/2 sum_j y_j)``, the same with a
+  vector y for every restaurant that a user rated.
+- NMF: ratings shifted onto [0, 20], with factors that are never negative; no biases.
+
+Each epoch solves every user's vector from the restaurants' factors, where the user's
+ratings lie, and then every restaurant's factors from sums over its raters.  Tasks add
+those sums up for their own users and Spark adds the tasks' rows, so a restaurant that
+everybody rates costs no more than any other.  Ids may be any long.
 """
 
 from __future__ import annotations
@@ -17,199 +16,208 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tastegrid.functions.columns import SCALE_MIN
+from tastegrid.operators.common import cut_lineage
 from tastegrid.operators.predictors.base import RatingModel, finish, global_mean
 from tastegrid.operators.predictors.baseline import BaselineModel, fit_baseline
-from tastegrid.session import checkpoint_dir
-
-INT_MAX = 2**31 - 1
-
-
-def _check_ids(train: DataFrame) -> None:
-    hi = train.agg(F.max("user_id"), F.max("item_id"), F.min("user_id"), F.min("item_id")).first()
-    if max(hi[0], hi[1]) > INT_MAX or min(hi[2], hi[3]) < 0:
-        raise ValueError("ALS needs non-negative ids below 2^31")
-
-
-def _als(rank: int, iters: int, reg: float, nonnegative: bool, seed: int) -> ALS:
-    return ALS(rank=rank, maxIter=iters, regParam=reg, nonnegative=nonnegative, seed=seed,
-               userCol="uid", itemCol="iid", ratingCol="target", coldStartStrategy="nan",
-               checkpointInterval=5, intermediateStorageLevel="MEMORY_AND_DISK")
 
-
-def _ints(df: DataFrame) -> DataFrame:
-    return df.withColumn("uid", F.col("user_id").cast("int")).withColumn("iid", F.col("item_id").cast("int"))
+#: Numbers that a task holds for its restaurants' sums before it hands them on.
+HELD = 1 << 25
+#: Multiplicative updates per non-negative solve.
+UPDATES = 40
+
+
+@dataclass(frozen=True)
+class Shape:
+    """What is fitted: number of factors, ridge per rating, and the kind of model."""
+
+    factors: int
+    reg: float
+    implicit: bool = False
+    nonnegative: bool = False
+
+
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(float)
+
+
+def solve_users(sizes: np.ndarray, e: np.ndarray, q: np.ndarray, y: np.ndarray, shape: Shape) -> np.ndarray:
+    """One vector per user from the user's consecutive rows of ``e`` (targets), ``q`` and ``y``."""
+    starts = np.cumsum(sizes) - sizes
+    if shape.nonnegative:
+        w = np.ones((len(sizes), shape.factors))
+        wanted = np.add.reduceat(q * e[:, None], starts)
+        for _ in range(UPDATES):
+            made = (q * np.repeat(w, sizes, 0)).sum(1)
+            w *= wanted / (np.add.reduceat(q * made[:, None], starts) + shape.reg * sizes[:, None] * w + 1e-12)
+        return w
+    w = np.zeros((len(sizes), shape.factors))
+    for n in np.unique(sizes):
+        same = np.flatnonzero(sizes == n)
+        at = starts[same][:, None] + np.arange(n)
+        mine, rest = q[at], e[at]
+        if shape.implicit:
+            w[same] = y[at].sum(1) / np.sqrt(n)
+            rest = rest - (mine @ w[same][:, :, None])[:, :, 0]
+        turned = mine.transpose(0, 2, 1)
+        if n < shape.factors:  # the same ridge solution from the smaller system
+            inner = np.linalg.solve(mine @ turned + shape.reg * n * np.eye(n), rest[:, :, None])
+            w[same] += (turned @ inner)[:, :, 0]
+        else:
+            w[same] += np.linalg.solve(turned @ mine + shape.reg * n * np.eye(shape.factors), turned @ rest[:, :, None])[:, :, 0]
+    return w
+
+
+def _solved(batch: pa.RecordBatch, shape: Shape):
+    """A batch's users: number of ratings, and per rating item, target, q; and the users' vectors."""
+    cells = batch.column(1)
+    sizes = cells.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = cells.flatten()
+    e = flat.field("e").to_numpy(zero_copy_only=False).astype(float)
+    q = _matrix(flat.field("q"), shape.factors)
+    y = _matrix(flat.field("y"), shape.factors) if shape.implicit else q
+    return sizes, flat.field("item_id").to_numpy(zero_copy_only=False), e, q, solve_users(sizes, e, q, y, shape)
+
+
+def _user_vectors(shape: Shape):
+    def vectors(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(_solved(batch, shape)[-1]))], names=["user_id", "w"])
+    return vectors
+
+
+def _item_sums(shape: Shape):
+    """Per restaurant and factor k: row k of the normal matrix, then its right side, y's gradient, y's curvature and the raters."""
+    f = shape.factors
+
+    def rows(held):
+        sums = np.concatenate(list(held.values()))
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.repeat(np.fromiter(held, np.int64), f)), pa.array(np.tile(np.arange(f, dtype=np.int32), len(held))),
+            pa.array(list(sums))], names=["item_id", "k", "sums"])
+
+    def sums(batches):
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes, items, e, q, w = _solved(batch, shape)
+            of = np.repeat(np.arange(len(sizes)), sizes)
+            extra = np.zeros((len(sizes), f + 1))
+            if shape.implicit:
+                starts = np.cumsum(sizes) - sizes
+                off = e - (q * w[of]).sum(1)
+                extra[:, :f] = np.add.reduceat(q * off[:, None], starts) / np.sqrt(sizes)[:, None]
+                extra[:, f] = np.add.reduceat((q * q).sum(1), starts)
+            order = np.argsort(items, kind="stable")
+            found, first = np.unique(items[order], return_index=True)
+            for item, rated in zip(found.tolist(), np.split(order, first[1:])):
+                mine, more = w[of[rated]], extra[of[rated]].sum(0)
+                new = np.column_stack([mine.T @ mine, mine.T @ e[rated], more[:f], np.full(f, more[f]), np.full(f, float(len(rated)))])
+                held[item] = held[item] + new if item in held else new
+                if len(held) * f * (f + 4) > HELD:
+                    yield rows(held)
+                    held = {}
+        if held:
+            yield rows(held)
+    return sums
+
+
+def _solve_items(shape: Shape):
+    """New factors from the summed rows, and a step of y that never raises the error.
+
+    The step divides y's gradient by a bound on its curvature over all restaurants at once.
+    """
+    f = shape.factors
+
+    def solve(batches):
+        for batch in batches:
+            out_q, out_y = [], []
+            for rows, q, y in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                sums = _matrix(rows.values.field("sums"), f + 4)
+                normal, right, slope, bend, n = sums[:, :f], sums[:, f], sums[:, f + 1], sums[0, f + 2], sums[0, f + 3]
+                if shape.nonnegative:
+                    q = np.array(q)
+                    for _ in range(UPDATES):
+                        q = q * right / (normal @ q + shape.reg * n * q + 1e-12)
+                else:
+                    q = np.linalg.solve(normal + shape.reg * n * np.eye(f), right)
+                y = np.array(y)
+                out_q.append(q)
+                out_y.append(y + (slope - shape.reg * n * y) / (bend + shape.reg * n) if shape.implicit else y)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out_q, pa.list_(pa.float64())),
+                                              pa.array(out_y, pa.list_(pa.float64()))], names=["item_id", "q", "y"])
+    return solve
+
+
+def factorise(cells: DataFrame, shape: Shape, epochs: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(user_id, w) and (item_id, q) with ``w . q`` close to ``e`` in ``cells`` (user_id, item_id, e).
+
+    The cells are dealt by user once.  Each epoch joins the factors to them, which Spark does by
+    broadcast while the factors are small, so that only the restaurants' sums are shuffled.
+    """
+    f = shape.factors
+    cells = cells.select("user_id", "item_id", F.col("e").cast("double")).repartition("user_id").persist()
+    # The start is a hash of the restaurant and the factor's number: the same in every run.
+    draw = F.transform(F.sequence(F.lit(1), F.lit(f)), lambda k: F.shiftrightunsigned(
+        F.xxhash64("item_id", k, F.lit(seed)), 11) / float(1 << 53) - (0.0 if shape.nonnegative else 0.5))
+    items = cut_lineage(cells.select("item_id").distinct().select(
+        "item_id", draw.alias("q"), F.array_repeat(F.lit(0.0), f).alias("y")))
+    used = ["item_id", "e", "q", *(["y"] if shape.implicit else [])]
+
+    def by_user(state: DataFrame) -> DataFrame:
+        return cells.join(state, "item_id").groupBy("user_id").agg(F.collect_list(F.struct(*used)).alias("cells"))
+
+    total = F.array(*(F.sum(F.col("sums")[i]) for i in range(f + 4))).alias("sums")
+    for _ in range(epochs):
+        sums = by_user(items).mapInArrow(_item_sums(shape), "item_id bigint, k int, sums array<double>").groupBy("item_id", "k").agg(total)
+        rows = sums.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("k", "sums"))).alias("rows"))
+        items = cut_lineage(rows.join(items, "item_id").select("item_id", "rows", "q", "y").mapInArrow(
+            _solve_items(shape), "item_id bigint, q array<double>, y array<double>"))
+    users = cut_lineage(by_user(items).mapInArrow(_user_vectors(shape), "user_id bigint, w array<double>"))
+    cells.unpersist()
+    return users, items.select("item_id", "q")
 
 
 @dataclass
-class BiasedMFModel(RatingModel):
-    mu: float
-    baseline: BaselineModel
-    als_model: object
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        p = self.baseline.with_estimate(pairs, "_b")
-        ok = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & (F.col("user_id") <= INT_MAX) & (
-            F.col("item_id") <= INT_MAX)
-        # An id ALS cannot hold becomes -1, which it treats as unseen (NaN, then 0 here).
-        keyed = p.withColumn("uid", F.when(ok, F.col("user_id").cast("int")).otherwise(-1)).withColumn(
-            "iid", F.when(ok, F.col("item_id").cast("int")).otherwise(-1))
-        scored = self.als_model.transform(keyed)
-        raw = F.col("_b") + F.coalesce(F.nanvl(F.col("prediction"), F.lit(0.0)), F.lit(0.0))
-        return finish(scored.withColumn("_raw", raw).drop("prediction", "uid", "iid", "_b"))
-
-
-def fit_biased_mf(train: DataFrame, factors: int = 100, epochs: int = 20, reg: float = 0.02,
-                  seed: int = 0) -> BiasedMFModel:
-    checkpoint_dir(train.sparkSession)
-    train = train.select("user_id", "item_id", "rating").persist()
-    _check_ids(train)
-    base = fit_baseline(train)
-    resid = base.with_estimate(train, "_b").withColumn("target", F.col("rating") - F.col("_b"))
-    model = _als(factors, epochs, reg, False, seed).fit(_ints(resid))
-    return BiasedMFModel(base.mu, base, model)
-
+class FactorModel(RatingModel):
+    """Factors over the baseline's estimate, or over a fixed shift where there is no baseline."""
 
-@dataclass
-class NMFModel(RatingModel):
     mu: float
-    als_model: object
-    users: DataFrame
-    items: DataFrame
-    shift: float
+    users: DataFrame  # user_id, w
+    items: DataFrame  # item_id, q
+    baseline: BaselineModel | None = None
+    shift: float = 0.0
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        ok = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & (F.col("user_id") <= INT_MAX) & (
-            F.col("item_id") <= INT_MAX)
-        keyed = pairs.withColumn("uid", F.when(ok, F.col("user_id").cast("int")).otherwise(-1)).withColumn(
-            "iid", F.when(ok, F.col("item_id").cast("int")).otherwise(-1))
-        scored = self.als_model.transform(keyed)
-        raw = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(self.mu)).otherwise(
-            F.col("prediction") - F.lit(self.shift))
-        return finish(scored.withColumn("_raw", raw).drop("prediction", "uid", "iid"))
+        scored = pairs.join(self.users, "user_id", "left").join(self.items, "item_id", "left").withColumn(
+            "_dot", F.aggregate(F.zip_with("w", "q", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)).drop("w", "q")
+        if self.baseline is None:
+            return finish(scored.withColumn("_raw", F.coalesce(F.col("_dot") - self.shift, F.lit(self.mu))).drop("_dot"))
+        scored = self.baseline.with_estimate(scored, "_b")
+        return finish(scored.withColumn("_raw", F.col("_b") + F.coalesce("_dot", F.lit(0.0))).drop("_dot", "_b"))
 
 
-def fit_nmf(train: DataFrame, factors: int = 15, epochs: int = 50, reg: float = 0.06, seed: int = 0,
-            shift: float = -SCALE_MIN) -> NMFModel:
-    checkpoint_dir(train.sparkSession)
-    train = train.select("user_id", "item_id", "rating").persist()
-    _check_ids(train)
-    mu = global_mean(train)
-    shifted = train.withColumn("target", F.col("rating") + F.lit(shift))
-    model = _als(factors, epochs, reg, True, seed).fit(_ints(shifted))
-    return NMFModel(mu, model, model.userFactors, model.itemFactors, shift)
-
+def _over_baseline(train: DataFrame, shape: Shape, epochs: int, seed: int) -> FactorModel:
+    base = fit_baseline(train)
+    left = base.with_estimate(train.select("user_id", "item_id", "rating"), "_b").withColumn("e", F.col("rating") - F.col("_b"))
+    return FactorModel(base.mu, *factorise(left, shape, epochs, seed), baseline=base)
 
-# ---------------------------------------------------------------- SVD++
 
-_NORMAL_EQ = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("a", T.ArrayType(T.DoubleType())),
-                           T.StructField("b", T.ArrayType(T.DoubleType())), T.StructField("g", T.ArrayType(T.DoubleType())),
-                           T.StructField("n", T.LongType())])
+def fit_biased_mf(train: DataFrame, factors: int = 100, epochs: int = 20, reg: float = 0.02, seed: int = 0) -> FactorModel:
+    return _over_baseline(train, Shape(factors, reg), epochs, seed)
 
 
-def _user_rows(train: DataFrame, base: BaselineModel) -> DataFrame:
-    """Per user: rated items, residuals against the baseline (bounded by the catalogue)."""
-    resid = base.with_estimate(train, "_b").withColumn("e", F.col("rating") - F.col("_b"))
-    return resid.groupBy("user_id").agg(F.collect_list("item_id").alias("items"), F.collect_list("e").alias("e"))
+def fit_svdpp(train: DataFrame, factors: int = 20, epochs: int = 20, reg: float = 0.1, seed: int = 0) -> FactorModel:
+    return _over_baseline(train, Shape(factors, reg, implicit=True), epochs, seed)
 
 
-@dataclass
-class SVDppModel(RatingModel):
-    mu: float
-    baseline: BaselineModel
-    user_vec: DataFrame  # user_id, w (= p_u + |N(u)|^-1/2 sum y_j)
-    item_vec: DataFrame  # item_id, q
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        p = self.baseline.with_estimate(pairs, "_b").join(self.user_vec, "user_id", "left").join(
-            self.item_vec, "item_id", "left")
-        dot = F.when(F.col("w").isNotNull() & F.col("q").isNotNull(),
-                     F.aggregate(F.zip_with("w", "q", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x))
-        return finish(p.withColumn("_raw", F.col("_b") + F.coalesce(dot, F.lit(0.0))).drop("w", "q", "_b"))
-
-
-def fit_svdpp(train: DataFrame, factors: int = 20, epochs: int = 20, reg: float = 0.1, lr: float = 0.005,
-              seed: int = 0, init_std: float = 0.1) -> SVDppModel:
-    """Alternating fit of SVD++ on Spark.
-
-    Per epoch: (1) each user solves a ridge system for p_u given q and y
-    (one ``applyInPandas`` group per user, bounded by the catalogue); (2)
-    every task sums the per-item normal equations of its users, the sums are
-    added per item (map-side, so a popular item costs one row per task) and
-    each item solves for q_i; (3) y takes one gradient step from the same
-    per-item sums.  Item state is a catalogue-sized table shipped to tasks.
-    """
-    spark = train.sparkSession
-    checkpoint_dir(spark)
-    train = train.select("user_id", "item_id", "rating").persist()
-    base = fit_baseline(train)
-    rows = _user_rows(train, base).persist()
-    items = train.select("item_id").distinct()
-    rng_q = F.transform(F.sequence(F.lit(1), F.lit(factors)),
-                        lambda k: F.randn(seed) * F.lit(init_std))
-    q = items.select("item_id", rng_q.alias("q"), F.array_repeat(F.lit(0.0), factors).alias("y")).persist()
-    f = factors
-    w = None
-    for epoch in range(epochs):
-        item_state = q.toPandas()  # catalogue-sized: one row per item
-        qmap = {int(r.item_id): (np.asarray(r.q, dtype=float), np.asarray(r.y, dtype=float))
-                for r in item_state.itertuples()}
-
-        def solve_users(batches, qmap=qmap):
-            for pdf in batches:
-                out_u, out_w, out_i, out_a, out_b, out_g, out_n = [], [], [], [], [], [], []
-                acc = {}
-                for uid, its, es in zip(pdf["user_id"], pdf["items"], pdf["e"]):
-                    its = [int(x) for x in its]
-                    e = np.asarray(es, dtype=float)
-                    Q = np.stack([qmap[i][0] for i in its])
-                    Y = np.stack([qmap[i][1] for i in its])
-                    z = Y.sum(axis=0) / np.sqrt(len(its))
-                    p = np.linalg.solve(Q.T @ Q + reg * len(its) * np.eye(f), Q.T @ (e - Q @ z))
-                    wu = p + z
-                    out_u.append(int(uid)); out_w.append(wu.tolist())
-                    err = e - Q @ wu
-                    grad_y = (err[:, None] * Q).sum(axis=0) / np.sqrt(len(its))
-                    for i, ei in zip(its, e):
-                        a, b, g, n = acc.get(i, (np.zeros((f, f)), np.zeros(f), np.zeros(f), 0))
-                        acc[i] = (a + np.outer(wu, wu), b + wu * ei, g + grad_y, n + 1)
-                for i, (a, b, g, n) in acc.items():
-                    out_i.append(i); out_a.append(a.ravel().tolist()); out_b.append(b.tolist())
-                    out_g.append(g.tolist()); out_n.append(n)
-                yield pd.DataFrame({"kind": ["u"] * len(out_u) + ["i"] * len(out_i),
-                                    "user_id": out_u + [None] * len(out_i), "w": out_w + [None] * len(out_i),
-                                    "item_id": [None] * len(out_u) + out_i, "a": [None] * len(out_u) + out_a,
-                                    "b": [None] * len(out_u) + out_b, "g": [None] * len(out_u) + out_g,
-                                    "n": [None] * len(out_u) + out_n})
-
-        schema = ("kind string, user_id long, w array<double>, item_id long, a array<double>, "
-                  "b array<double>, g array<double>, n long")
-        step = rows.mapInPandas(solve_users, schema).persist()
-        w = step.where(F.col("kind") == "u").select("user_id", "w")
-        eq = step.where(F.col("kind") == "i").groupBy("item_id").agg(
-            F.aggregate(F.collect_list("a"), F.array_repeat(F.lit(0.0), f * f),
-                        lambda acc, x: F.zip_with(acc, x, lambda s, t: s + t)).alias("a"),
-            F.aggregate(F.collect_list("b"), F.array_repeat(F.lit(0.0), f),
-                        lambda acc, x: F.zip_with(acc, x, lambda s, t: s + t)).alias("b"),
-            F.aggregate(F.collect_list("g"), F.array_repeat(F.lit(0.0), f),
-                        lambda acc, x: F.zip_with(acc, x, lambda s, t: s + t)).alias("g"),
-            F.sum("n").alias("n"))
-        eqp = eq.join(q.select("item_id", "y"), "item_id").toPandas()  # one row per item
-        new_q, new_y = [], []
-        for r in eqp.itertuples():
-            a = np.asarray(r.a, dtype=float).reshape(f, f)
-            new_q.append(np.linalg.solve(a + reg * r.n * np.eye(f), np.asarray(r.b, dtype=float)).tolist())
-            y = np.asarray(r.y, dtype=float)
-            new_y.append((y + lr * (np.asarray(r.g, dtype=float) - reg * y)).tolist())
-        q.unpersist()
-        q = spark.createDataFrame(pd.DataFrame({"item_id": eqp["item_id"].astype("int64"), "q": new_q, "y": new_y}),
-                                  "item_id long, q array<double>, y array<double>").persist()
-        if epoch + 1 < epochs:
-            step.unpersist()
-    return SVDppModel(base.mu, base, w, q.select("item_id", "q"))
+def fit_nmf(train: DataFrame, factors: int = 15, epochs: int = 50, reg: float = 0.06, seed: int = 0,
+            shift: float = -SCALE_MIN) -> FactorModel:
+    shifted = train.withColumn("e", F.col("rating") + F.lit(shift))
+    return FactorModel(global_mean(train), *factorise(shifted, Shape(factors, reg, nonnegative=True), epochs, seed), shift=shift)
