@@ -18,6 +18,7 @@ from tastegrid.functions.columns import format_four_decimals, parse_label_id
 from tastegrid.operators.common import cut_lineage
 from tastegrid.operators.evaluation import assign_folds, holdout_split, rmse
 from tastegrid.operators.profiles import dense_core
+from tastegrid.operators.predictors.base import RatingModel
 from tastegrid.operators.predictors.baseline import baseline_sql, fit_baseline
 from tastegrid.operators.predictors.coclustering import fit_co_clustering, fit_normal
 from tastegrid.operators.predictors.factorization import fit_biased_mf, fit_nmf, fit_svdpp
@@ -164,15 +165,26 @@ def fit_algorithm(name: str, train: DataFrame, items: DataFrame, seed: int = 0):
     raise ValueError(f"unknown algorithm {name}")
 
 
+def _written(model):
+    """``model`` with its tables computed and written, so that scoring repeats none of the fit."""
+    for name, value in vars(model).items():
+        if isinstance(value, DataFrame):
+            setattr(model, name, cut_lineage(value))
+        elif isinstance(value, RatingModel):
+            _written(value)
+    return model
+
+
 def compare_predictors(spark: SparkSession, folder: str, algorithms=ALGORITHMS, folds: int = 3,
-                       seed: int = 0) -> DataFrame:
+                       seed: int = 0, out: str | None = None) -> DataFrame:
     """Leaderboard of predictors by cross-validated RMSE on the dense core.
 
     The core's ratings get one fold each from a seeded hash of the pair, shared
     by every algorithm.  For each algorithm and fold the model is fitted on
     the other folds and scored on this one; fit and test times are wall-clock
     seconds of those Spark jobs.  Returns algorithm, test_rmse (mean of the
-    fold RMSEs), fit_time and test_time (means per fold), sorted by test_rmse.
+    fold RMSEs), fit_time and test_time (means per fold), sorted by test_rmse; ``out`` gets
+    the same rows as one CSV file with a header.
     """
     core = cut_lineage(assign_folds(dense_core(load_valid(spark, folder)), folds, seed))
     items = read_item_ids(spark, folder)
@@ -183,7 +195,7 @@ def compare_predictors(spark: SparkSession, folder: str, algorithms=ALGORITHMS,
             train = core.where(F.col("fold") != f).drop("fold")
             test = core.where(F.col("fold") == f).drop("fold")
             start = time.perf_counter()
-            model = fit_algorithm(name, train, items, seed)
+            model = _written(fit_algorithm(name, train, items, seed))
             fitted = time.perf_counter()
             fold_rmse = rmse(model.predict(test))
             done = time.perf_counter()
@@ -192,7 +204,10 @@ def compare_predictors(spark: SparkSession, folder: str, algorithms=ALGORITHMS,
             test_times.append(done - fitted)
         rows.append((name, sum(rmses) / folds, sum(fit_times) / folds, sum(test_times) / folds))
     board = spark.createDataFrame(rows, "algorithm string, test_rmse double, fit_time double, test_time double")
-    return board.orderBy("test_rmse", "algorithm")
+    board = board.orderBy("test_rmse", "algorithm")
+    if out:  # one row per algorithm
+        board.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    return board
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 
 from tastegrid.functions.columns import round_half_even
 from tastegrid.operators import cleaning, evaluation, lookup, reshape, upload
+from tastegrid.operators.common import attach_scalars
 from tastegrid.plans.base import VALID_RATINGS_SQL, load_valid
 from tastegrid.sources import files
-from tastegrid.sources.tables import (DINERS, IMPUTED_CELLS, PREDICTION_REQUESTS, RATING_MATRIX, SEGMENTS,
-                                      read_item_ids, read_ratings, read_table, read_user_ids)
+from tastegrid.sources.tables import (DINERS, IMPUTED_CELLS, PREDICTION_REQUESTS, RATING_MATRIX, RATINGS, RESTAURANTS,
+                                      SEGMENTS, read_item_ids, read_ratings, read_table, read_user_ids, table_path)
 
 
 def clean_rating_log(spark: SparkSession, folder: str, clean_path: str | None = None,
@@ -63,34 +64,50 @@ def rating_folds(spark: SparkSession, folder: str, seed: int = 0, folds: int = 3
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Members per (group, cluster) of the segments, with the largest and smallest size."""
-    from tastegrid.operators.common import attach_scalars
     seg = read_table(spark, folder, SEGMENTS).where(F.col("cluster_id").isNotNull())
     sizes = seg.groupBy("group_id", "cluster_id").agg(F.count(F.lit(1)).alias("members"))
     bounds = sizes.agg(F.max("members").alias("largest"), F.min("members").alias("smallest"))
     return attach_scalars(sizes, bounds)
 
 
-def parse_request_template(spark: SparkSession, folder: str) -> DataFrame:
-    return lookup.parse_requests(read_table(spark, folder, PREDICTION_REQUESTS), read_user_ids(spark, folder),
+def _requests(spark: SparkSession, folder: str, template: str | None) -> DataFrame:
+    """The request template: the headerless file at ``template``, or the store's table."""
+    return files.read_template(spark, template) if template else read_table(spark, folder, PREDICTION_REQUESTS)
+
+
+def _predictions(spark: SparkSession, folder: str, names, source: str | None) -> DataFrame:
+    """The prediction files called ``names``: those in the folder ``source``, or the store's table."""
+    if source:
+        return files.read_predictions(spark, [os.path.join(source, name) for name in names])
+    return read_table(spark, folder, IMPUTED_CELLS).where(F.col("file_name").isin(*names))
+
+
+def parse_request_template(spark: SparkSession, folder: str, template: str | None = None) -> DataFrame:
+    """Every request with its parsed ids; ``template`` reads a headerless file instead of the store's table."""
+    return lookup.parse_requests(_requests(spark, folder, template), read_user_ids(spark, folder),
                                  read_item_ids(spark, folder))
 
 
 def fill_template_from_file(spark: SparkSession, folder: str, file: str = "predicted_neighbours.csv",
-                            out: str | None = None, sep: str = ",") -> DataFrame:
-    """Inner lookup of every request in one prediction file, in template order."""
-    preds = read_table(spark, folder, IMPUTED_CELLS).where(F.col("file_name") == file)
-    answers = lookup.fill_template(read_table(spark, folder, PREDICTION_REQUESTS), preds, "inner")
+                            out: str | None = None, sep: str = ",", template: str | None = None,
+                            source: str | None = None) -> DataFrame:
+    """Inner lookup of every request in one prediction file, in template order.
+
+    ``template`` and ``source`` name a template file and the folder of the prediction files, for
+    use instead of the store's tables.
+    """
+    answers = lookup.fill_template(_requests(spark, folder, template), _predictions(spark, folder, [file], source), "inner")
     if out:
         files.write_answers(answers, out, sep=sep)
     return answers
 
 
 def fill_template_two_files(spark: SparkSession, folder: str, out: str | None = None, sep: str = ";",
-                            names=("predicted_positive.csv", "predicted_negative.csv")) -> DataFrame:
+                            names=("predicted_positive.csv", "predicted_negative.csv"),
+                            template: str | None = None, source: str | None = None) -> DataFrame:
     """Left lookup in the union of two prediction files rounded to four decimals."""
-    preds = read_table(spark, folder, IMPUTED_CELLS).where(F.col("file_name").isin(*names)).withColumn(
-        "rating", F.bround("rating", 4))
-    answers = lookup.fill_template(read_table(spark, folder, PREDICTION_REQUESTS), preds, "left")
+    preds = _predictions(spark, folder, names, source).withColumn("rating", F.bround("rating", 4))
+    answers = lookup.fill_template(_requests(spark, folder, template), preds, "left")
     if out:
         files.write_answers(answers, out, sep=sep)
     return answers
@@ -119,14 +136,25 @@ def ingest_rating_matrix(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def merge_rating_upload(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The store after upserting the upload; new upload users are registered under ``out``."""
+    """The store after upserting the upload.
+
+    ``out`` gets the merged store's tables, which every job can read as its folder: ratings,
+    diners with the upload's new users, and restaurants.  An upload carries no times, so its ratings
+    take the newest time of the log; a rerun writes the same tables.
+    """
     wide = read_table(spark, folder, RATING_MATRIX)
     merged = upload.merge_upload(load_valid(spark, folder), wide)
     if out:
         diners = read_table(spark, folder, DINERS).select("user_id", "user_label")
         new_users = upload.new_upload_users(wide, diners)
-        merged.write.mode("overwrite").parquet(os.path.join(out, "ratings"))
-        diners.unionByName(new_users).write.mode("overwrite").parquet(os.path.join(out, "diners"))
+        timed = load_valid(spark, folder, keep_time=True).select("user_id", "item_id", "rated_at")
+        newest = read_ratings(spark, folder).agg(F.max("rated_at").alias("newest"))
+        stored = attach_scalars(merged.join(timed, ["user_id", "item_id"], "left"), newest).select(
+            "user_id", "item_id", F.col("rating").cast("float").alias("rating"),
+            F.when(F.col("source") == "upload", F.col("newest")).otherwise(F.col("rated_at")).alias("rated_at"))
+        for name, table in {RATINGS: stored, DINERS: diners.unionByName(new_users),
+                            RESTAURANTS: read_table(spark, folder, RESTAURANTS)}.items():
+            table.write.mode("overwrite").parquet(table_path(out, name))
     return merged
 
 

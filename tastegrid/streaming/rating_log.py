@@ -132,10 +132,14 @@ def stream_item_stats(spark: SparkSession, folder: str, out: str | None = None,
     write_stats = _write_changes(f"{out}/item_stats_changes")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_store(batch, batch_id)
-        touched = batch.select("item_id").distinct()
-        store = current_store(batch.sparkSession, out)
-        write_stats(_item_stats_of(store.join(touched, "item_id", "left_semi")), batch_id)
+        batch = batch.persist()  # used twice, and its stateful plan must run once
+        try:
+            write_store(batch, batch_id)
+            touched = batch.select("item_id").distinct()
+            store = current_store(batch.sparkSession, out)
+            write_stats(_item_stats_of(store.join(touched, "item_id", "left_semi")), batch_id)
+        finally:
+            batch.unpersist()
 
     _run(updates.writeStream.outputMode("update").foreachBatch(each_batch), f"{out}/_checkpoint")
     return current_item_stats(spark, out)
@@ -157,7 +161,9 @@ def stream_daily_item_activity(spark: SparkSession, folder: str, out: str | None
     log = read_log_stream(spark, table_path(folder, RATINGS), max_files_per_trigger)
     rows = (log.where(is_valid_rating("rating")).join(read_item_ids(spark, folder), "item_id", "left_semi")
             .dropDuplicates(["user_id", "item_id", "rating", "rated_at"]))
-    daily = rows.groupBy(F.to_date(F.col("rated_at")).alias("day"), "item_id").agg(
+    # The UTC day, whatever the session's time zone is.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86_400).cast("int"))
+    daily = rows.groupBy(day.alias("day"), "item_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.sum(F.col("rating").cast("double")).alias("total"))
     _run(daily.writeStream.outputMode("update").foreachBatch(_write_changes(f"{out}/daily_changes")),
          f"{out}/_checkpoint")
