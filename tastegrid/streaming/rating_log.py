@@ -132,14 +132,11 @@ def stream_item_stats(spark: SparkSession, folder: str, out: str | None = None,
     write_stats = _write_changes(f"{out}/item_stats_changes")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # used twice, and its stateful plan must run once
-        try:
-            write_store(batch, batch_id)
-            touched = batch.select("item_id").distinct()
-            store = current_store(batch.sparkSession, out)
-            write_stats(_item_stats_of(store.join(touched, "item_id", "left_semi")), batch_id)
-        finally:
-            batch.unpersist()
+        write_store(batch, batch_id)
+        # Read what was written: using the batch again would run its stateful plan twice.
+        session = batch.sparkSession
+        touched = session.read.parquet(f"{out}/store_changes/batch_id={batch_id}").select("item_id").distinct()
+        write_stats(_item_stats_of(current_store(session, out).join(touched, "item_id", "left_semi")), batch_id)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(each_batch), f"{out}/_checkpoint")
     return current_item_stats(spark, out)
