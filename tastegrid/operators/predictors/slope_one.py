@@ -1,76 +1,40 @@
 """Slope One: the user's mean plus the mean deviation between the item and the user's items.
 
-``dev(i, j)`` is the mean of ``r_vi - r_vj`` over users who rated both.  The
-item x item sums are Gram products of the user-item matrix: every task folds
-its users into two catalogue-sized matrices (co-rating counts and deviation
-sums) and emits them once, so the shuffle carries one catalogue-squared table
-per task instead of every pair of items of every user.
+``dev(i, j)`` is the mean of ``r_vi - r_vj`` over users who rated both.  Each
+user's ratings are paired inside the user's own row and averaged by item pair,
+partly before the shuffle, so a task sends each pair of items at most once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tastegrid.operators.common import MAX_CATALOGUE, attach_scalars, catalogue_array
 from tastegrid.operators.predictors.base import RatingModel, finish, global_mean
-from tastegrid.operators.similarity import _dense, sparse_vectors
 
-PAIR_SUMS = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
-                          T.StructField("c", T.DoubleType()), T.StructField("d", T.DoubleType())])
 
-# Gram matrices are catalogue x catalogue; beyond this size they are not held in one task.
-MAX_GRAM_ITEMS = 5_000
-
-
-def _pair_sums(batches):
-    c = d = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        m = int(pdf["m"].iloc[0])
-        if c is None:
-            c, d = np.zeros((m, m)), np.zeros((m, m))
-        r, mask = _dense(pdf, m)
-        c += mask.T @ mask
-        d += r.T @ mask - mask.T @ r
-    if c is None:
-        return
-    i, j = np.nonzero(c > 0)
-    yield pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "c": c[i, j], "d": d[i, j]})
-
-
-def item_deviations(train: DataFrame, items: DataFrame) -> DataFrame:
-    """(i, j, dev) over catalogue indices for every pair of items with a common rater."""
-    vecs = sparse_vectors(train, items)
-    partial = vecs.mapInPandas(_pair_sums, PAIR_SUMS)
-    sums = partial.groupBy("i", "j").agg(F.sum("c").alias("c"), F.sum("d").alias("d"))
-    return sums.select("i", "j", (F.col("d") / F.col("c")).alias("dev"))
+def item_deviations(train: DataFrame) -> DataFrame:
+    """(i, j, dev) for every two items with a common rater."""
+    rated = train.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("rated"))
+    pairs = rated.select("rated", F.explode("rated").alias("a")).select("a", F.explode("rated").alias("b"))
+    return pairs.where("a.item_id <> b.item_id").groupBy(
+        F.col("a.item_id").alias("i"), F.col("b.item_id").alias("j")).agg(
+        F.avg(F.col("a.rating") - F.col("b.rating")).alias("dev"))
 
 
 @dataclass
 class SlopeOneModel(RatingModel):
     mu: float
     train: DataFrame
-    items: DataFrame
-    dev: DataFrame  # i, j, dev (catalogue indices)
-    broadcast_dev: bool = True
+    dev: DataFrame  # i, j, dev
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        cat = catalogue_array(self.items).select("catalogue")
-        idx = lambda c: (F.array_position("catalogue", F.col(c)) - 1).cast("int")
-        rated = attach_scalars(self.train.select("user_id", "item_id"), cat).select(
-            "user_id", idx("item_id").alias("j"))
-        req = attach_scalars(pairs.select("user_id", "item_id").where(
-            F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).distinct(), cat).select(
-            "user_id", "item_id", idx("item_id").alias("i"))
-        contrib = req.join(rated, "user_id").where(F.col("i") != F.col("j")).join(
-            F.broadcast(self.dev) if self.broadcast_dev else self.dev, ["i", "j"])
+        rated = self.train.select("user_id", F.col("item_id").alias("j"))
+        req = pairs.select("user_id", "item_id").where(
+            F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).distinct().withColumn("i", F.col("item_id"))
+        contrib = req.join(rated, "user_id").where(F.col("i") != F.col("j")).join(self.dev, ["i", "j"])
         avg_dev = contrib.groupBy("user_id", "item_id").agg(F.avg("dev").alias("_dev"))
         means = self.train.groupBy("user_id").agg(F.avg("rating").alias("_mu_u"))
         ik = self.train.select("item_id").distinct().withColumn("_ik", F.lit(True))
@@ -81,11 +45,6 @@ class SlopeOneModel(RatingModel):
         return finish(p.withColumn("_raw", raw)).drop("_dev", "_mu_u", "_ik")
 
 
-def fit_slope_one(train: DataFrame, items: DataFrame) -> SlopeOneModel:
-    n_items = catalogue_array(items).select("catalogue_size").first()[0]
-    if n_items > MAX_GRAM_ITEMS:
-        raise ValueError(f"catalogue of {n_items} items exceeds the Gram bound {MAX_GRAM_ITEMS}")
+def fit_slope_one(train: DataFrame) -> SlopeOneModel:
     train = train.select("user_id", "item_id", "rating").persist()
-    # The deviation table has at most n_items^2 rows; broadcast it only while that stays small.
-    return SlopeOneModel(global_mean(train), train, items, item_deviations(train, items).persist(),
-                         broadcast_dev=n_items <= 1_000)
+    return SlopeOneModel(global_mean(train), train, item_deviations(train).persist())

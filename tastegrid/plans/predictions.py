@@ -85,7 +85,7 @@ def knn_baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slope_one_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return _score(fit_slope_one(load_valid(spark, folder), read_item_ids(spark, folder)), spark, folder)
+    return _score(fit_slope_one(load_valid(spark, folder)), spark, folder)
 
 
 def biased_mf_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +159,7 @@ def fit_algorithm(name: str, train: DataFrame, items: DataFrame, seed: int = 0):
     if name == "nmf":
         return fit_nmf(train)
     if name == "slope_one":
-        return fit_slope_one(train, items)
+        return fit_slope_one(train)
     if name == "co_clustering":
         return fit_co_clustering(train, seed=seed)
     raise ValueError(f"unknown algorithm {name}")

@@ -75,8 +75,8 @@ def test_top_neighbours_ranks_and_excludes_self(spark):
 
 
 def test_slope_one_matches_brute_force(spark):
-    r, items = _frames(spark)
-    model = fit_slope_one(r, items)
+    r, _ = _frames(spark)
+    model = fit_slope_one(r)
     pairs = spark.createDataFrame([(2, 3), (3, 1), (9, 1), (None, 2)], "user_id bigint, item_id bigint")
     got = {(x.user_id, x.item_id): x.prediction for x in model.predict(pairs).collect()}
     by_user = {}
