@@ -39,8 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents drawn by their source's, language's and topic's target weights."""
-    return _keep(docs, mixing.mix_documents, "kept")
+    """Documents drawn by their source's, language's and topic's target weights, each as often as it was drawn."""
+    rows = with_row_key(docs)
+    drawn = mixing.mix_documents(rows, key=ROW_KEY).where("kept").select(F.col("row").alias(ROW_KEY), F.col("copies").alias("__copies__"))
+    again = F.explode(F.sequence(F.lit(1).cast("bigint"), "__copies__")).alias("__copy__")
+    return rows.join(drawn, ROW_KEY).select(*docs.columns, again).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

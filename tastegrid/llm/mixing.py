@@ -1,9 +1,9 @@
-"""Mixing sources: raked token weights and calibrated sampling.
+"""Mixing sources: raked token weights and sampling in proportion to them.
 
 The corpus is summed into cells of source, language and topic.  Iterative
 proportional fitting scales the cells' weights until the weighted tokens meet the
 target share of every source, every language and every topic.  Documents are then
-drawn with a probability in proportion to their cell's weight.
+drawn in proportion to their cell's weight, those of rare cells more than once.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ DIMENSIONS = ("source", "lang", "topic")
 TEMPER = 0.7
 #: Fitting ends when no total is further from its target than this, relatively, or after so many rounds.
 TOLERANCE, MAX_ROUNDS = 1e-3, 25
-#: Documents from this quantile of their weights on are kept whole; the others in proportion to them.
+#: A document whose weight is this quantile of all weights is drawn once; the others in proportion to it.
 WHOLE_FROM = 0.9
 
 
@@ -59,9 +59,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
 
 
 def mix_documents(docs: DataFrame, key: str | None = None, topic=topic_of, temper: float = TEMPER, seed: int = 17) -> DataFrame:
-    """One row per document with its cell's weight, its probability, and whether it was drawn.
+    """One row per document with its cell's weight, its probability, and how often it was drawn.
 
-    Returns row, doc_id, source, lang, topic, tokens, weight, probability and kept.
+    Returns row, doc_id, source, lang, topic, tokens, weight, probability (of being drawn at all), kept and
+    copies.  The expected copies are in proportion to the weight, so the drawn tokens meet the targets: their whole
+    part is certain and the remainder is drawn.
     ``topic`` makes the topic's column from the text column's name.  Null sources and
     languages are values of their own, returned as an empty string.  The draw depends on
     doc_id, text and ``seed`` alone, so repeated rows share their fate.  Documents without words
@@ -74,14 +76,16 @@ def mix_documents(docs: DataFrame, key: str | None = None, topic=topic_of, tempe
         (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / float(1 << 53)).alias("draw")))
     cells = cut_lineage(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").cast("double").alias("tokens")))
     cells = rake(cells, {d: cut_lineage(target_totals(cells, d, temper)) for d in DIMENSIONS})
-    # The weight from which cells are whole: a quantile over documents, so one pass with bounded state.
+    # The weight of documents drawn once: a quantile over documents, so one pass with bounded state.
     weighed = rows.join(cells.select(*DIMENSIONS, "weight"), list(DIMENSIONS))
     whole = weighed.agg(F.percentile_approx("weight", WHOLE_FROM, 10_000).alias("whole"))
-    probability = F.least(F.lit(1.0), F.coalesce(F.col("weight") / F.nullif("whole", F.lit(0.0)), F.lit(1.0)))
-    return attach_scalars(weighed, whole).withColumn("probability", probability).select(
-        "row", "doc_id", *DIMENSIONS, "tokens", "weight", "probability", (F.col("draw") < F.col("probability")).alias("kept"))
+    expected = F.coalesce(F.col("weight") / F.nullif("whole", F.lit(0.0)), F.lit(1.0))
+    copies = F.floor("expected") + (F.col("draw") < F.col("expected") - F.floor("expected")).cast("bigint")
+    return attach_scalars(weighed, whole).withColumn("expected", expected).withColumn("copies", copies).select(
+        "row", "doc_id", *DIMENSIONS, "tokens", "weight", F.least(F.lit(1.0), "expected").alias("probability"),
+        (F.col("copies") > 0).alias("kept"), "copies")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its weight in the mix and whether it was drawn."""
+    """Every document with its weight in the mix and how often it was drawn."""
     return mix_documents(read_documents(spark, folder)).drop("row")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tastegrid.llm import exact_dedup, mixing, quality
-from tests.llm.corpus import SCHEMA, SPACES, corpus, frame
+from tests.llm.corpus import SCHEMA, SPACES, corpus, frame, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,6 +91,24 @@ def test_mix_meets_targets(spark, rows):
             assert weighted[k] == pytest.approx(v / sum(lifted.values()) * total, rel=0.02, abs=1e-6)
 
 
+def test_drawn_tokens_meet_targets(spark):
+    # Made-up texts: one in twenty has an address, one in fifty a table, so both have to be lifted.
+    rng = random.Random(8)
+    mark = lambda i: "| a | b |" if i % 50 == 0 else "me@example.org" if i % 20 == 1 else "plain"
+    rows = [(i, f"{sentence(rng, 30)} {mark(i)}", ("en", "en", "de")[i % 3], f"s{i % 2}", None, None) for i in range(6000)]
+    got = mixing.mix_documents(frame(spark, rows)).collect()
+    assert all(r.kept == (r.copies > 0) for r in got)
+    drawn = sum(r.tokens * r.copies for r in got)
+    for dimension in mixing.DIMENSIONS:
+        own, taken = Counter(), Counter()
+        for r in got:
+            own[r[dimension]] += r.tokens
+            taken[r[dimension]] += r.tokens * r.copies
+        lifted = {k: v ** mixing.TEMPER for k, v in own.items()}
+        for k, v in lifted.items():
+            assert taken[k] / drawn == pytest.approx(v / sum(lifted.values()), rel=0.1)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert quality.quality_verdicts(none).count() == 0
