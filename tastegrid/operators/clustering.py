@@ -8,7 +8,8 @@ Two shapes:
 - ``cluster_in_groups``: a separate k-means per rank group with k about half
   the group, so centres are as many as members.  Each (group, start) pair is
   one ``applyInPandas`` task running Lloyd's iterations on the group's
-  two-column features; the best start per group is chosen with a window.
+  two-column features; the start with the lowest sum of squares is kept per group.
+  Clusters that become empty are given a point again, so k is kept.
 
 Both iterate to a fixed assignment (or the iteration cap), so each user's
 centre, the mean of its members, is a nearest centre, and equal feature
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEATURES = ("mean_user", "std_user")
+# So many centres are compared at once, with so many points at most.
+LEAF, CHUNK = 16, 1 << 16
 
 
 def user_features(v: DataFrame) -> DataFrame:
@@ -86,30 +89,77 @@ def cluster_users(features: DataFrame, k: int = 100, restarts: int = 10, max_ite
     return assigned, float(wcss or 0.0)
 
 
-def _lloyd(x: np.ndarray, k: int, rng: np.random.Generator, max_iter: int, chunk: int = 4096):
-    """Lloyd's iterations from k random distinct points; empty clusters are dropped.
+def _halved(centres: np.ndarray, members: np.ndarray) -> np.ndarray | tuple:
+    """``members`` of ``centres``, halved along their wider axis until at most LEAF are left.
 
-    Returns (labels, centres, wcss).  Distances are computed in chunks of rows
-    so memory stays at ``chunk * k`` doubles.
+    A node is (axis, end of the low half, start of the high half, low half, high half).
     """
-    uniq = np.unique(x, axis=0)
-    k = max(1, min(k, len(uniq)))
-    centres = uniq[rng.choice(len(uniq), size=k, replace=False)]
-    labels = None
-    for _ in range(max_iter):
-        new = np.empty(len(x), dtype=np.int64)
-        for s in range(0, len(x), chunk):
-            part = x[s:s + chunk]
-            d = ((part[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-            new[s:s + chunk] = d.argmin(axis=1)
-        used, new = np.unique(new, return_inverse=True)
-        centres = np.stack([np.bincount(new, weights=x[:, j], minlength=len(used)) for j in range(x.shape[1])],
-                           axis=1) / np.bincount(new, minlength=len(used))[:, None]
-        if labels is not None and len(used) == len(np.unique(labels)) and np.array_equal(new, labels):
+    if len(members) <= LEAF:
+        return members
+    axis = int(np.ptp(centres[members], axis=0).argmax())
+    order = members[np.argsort(centres[members, axis], kind="stable")]
+    low, high = order[:len(order) // 2], order[len(order) // 2:]
+    return axis, centres[low[-1], axis], centres[high[0], axis], _halved(centres, low), _halved(centres, high)
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray, labels: np.ndarray, best: np.ndarray) -> None:
+    """Move each point of ``x`` to its nearest centre, in place, if that is nearer than ``best`` (squared distance).
+
+    The far half of the centres is searched only for points that it may still serve, so the work
+    does not grow with points times centres.
+    """
+    def search(node: np.ndarray | tuple, points: np.ndarray) -> None:
+        if not len(points):
+            return
+        if isinstance(node, np.ndarray):
+            d = ((x[points, None, :] - centres[None, node, :]) ** 2).sum(axis=2)
+            at = d.argmin(axis=1)
+            d = d[np.arange(len(points)), at]
+            nearer = d < best[points]
+            best[points[nearer]], labels[points[nearer]] = d[nearer], node[at[nearer]]
+            return
+        axis, low_end, high_start, low, high = node
+        left = x[points, axis] < (low_end + high_start) / 2
+        for near, far, edge, own in ((low, high, high_start, points[left]), (high, low, low_end, points[~left])):
+            search(near, own)
+            search(far, own[(x[own, axis] - edge) ** 2 < best[own]])
+
+    tree = _halved(centres, np.arange(len(centres)))
+    for s in range(0, len(x), CHUNK):
+        search(tree, np.arange(s, min(s + CHUNK, len(x))))
+
+
+def _refill(labels: np.ndarray, cost: np.ndarray, k: int) -> None:
+    """Give each empty cluster, in place, the costliest point of a cluster that has others left."""
+    sizes = np.bincount(labels, minlength=k)
+    empty = np.flatnonzero(sizes == 0)
+    costliest = iter(np.argsort(-cost, kind="stable") if len(empty) else ())
+    for cluster in empty:
+        point = next(p for p in costliest if sizes[labels[p]] > 1)
+        sizes[labels[point]] -= 1
+        labels[point], sizes[cluster] = cluster, 1
+
+
+def _lloyd(x: np.ndarray, k: int, rng: np.random.Generator, max_iter: int):
+    """Lloyd's iterations from k random distinct points; k is kept, at most the number of distinct points.
+
+    Returns (labels, centres, wcss).  Equal points are one point with a weight.
+    """
+    x, inverse, weight = np.unique(x, axis=0, return_inverse=True, return_counts=True)
+    k = max(1, min(k, len(x)))
+    centres = x[rng.choice(len(x), size=k, replace=False)]
+    labels, best = np.zeros(len(x), dtype=np.int64), np.full(len(x), np.inf)
+    for step in range(max_iter):
+        before = labels.copy()
+        _nearest(x, centres, labels, best)
+        _refill(labels, best * weight, k)
+        if step and np.array_equal(labels, before):
             break
-        labels = new
-    wcss = float(((x - centres[labels]) ** 2).sum())
-    return labels, centres, wcss
+        total = np.bincount(labels, weights=weight, minlength=k)
+        centres = np.stack([np.bincount(labels, weights=weight * x[:, j], minlength=k) for j in range(x.shape[1])],
+                           axis=1) / total[:, None]
+        best = ((x - centres[labels]) ** 2).sum(axis=1)
+    return labels[inverse.reshape(-1)], centres, float((best * weight).sum())
 
 
 ASSIGN_SCHEMA = T.StructType([

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tastegrid.operators.clustering import cluster_in_groups, cluster_users, user_features
+from tastegrid.operators.clustering import _lloyd, cluster_in_groups, cluster_users, user_features
 from tastegrid.operators.predictors.coclustering import fit_co_clustering
 from tastegrid.operators.predictors.slope_one import fit_slope_one
 from tastegrid.operators.similarity import all_pairs, sparse_vectors, top_neighbours
@@ -143,6 +143,19 @@ def test_cluster_in_groups_laws(spark):
         assert sub["cluster_id"].nunique() <= len(sub) // 2
 
 
+def test_group_clusters_keep_their_number():
+    # Points made up for the test, with many near copies, where some starting centres lose all their points.
+    for seed in range(20):
+        rng = np.random.default_rng(seed)
+        x = np.round(np.concatenate([rng.normal(0, 0.05, (150, 2)), rng.normal(3, 2, (150, 2))]), 2)
+        k = 100
+        labels, centres, wcss = _lloyd(x, k, rng, 300)
+        assert len(np.unique(labels)) == len(centres) == k
+        d = ((x[:, None, :] - centres[None]) ** 2).sum(2)
+        assert (d[np.arange(len(x)), labels] <= d.min(1) + 1e-12).all()
+        assert wcss == pytest.approx(d.min(1).sum())
+
+
 def test_user_features_single_rating_has_zero_deviation(spark):
     r, _ = _frames(spark)
     f = {x.user_id: x for x in user_features(r).collect()}
