@@ -26,6 +26,8 @@ from tastegrid.operators.common import cut_lineage
 
 #: Pairs of ids are written as ``a * PAIR_BASE + b``.
 PAIR_BASE = 1 << 32
+#: Bytes of text that are aligned at once; tokens and links take some hundred times as much memory.
+BLOCK_BYTES = 1 << 20
 
 
 def load_tokenizers(folder: str):
@@ -149,7 +151,7 @@ def _align_blocks(folder: str):
 
         block, aligner = TaskContext.get().partitionId() << 32, _Aligner(folder)
         for whole in batches:
-            for batch in slices(whole, 2):
+            for batch in slices(whole, 2, size=BLOCK_BYTES):
                 found = aligner.align(batch.column(2).to_pylist())
                 found |= {"block": block, "row": batch.column(0).to_pylist(), "doc_id": batch.column(1).to_pylist()}
                 yield pa.RecordBatch.from_arrays([

@@ -56,11 +56,11 @@ def with_row_key(docs: DataFrame) -> DataFrame:
         "__file__", "__place__", "__base__")
 
 
-def slices(batch: pa.RecordBatch, *columns: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices of about SLICE_BYTES of the text columns at the given places."""
+def slices(batch: pa.RecordBatch, *columns: int, size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``size`` bytes (SLICE_BYTES by default) of the text columns at the given places."""
     if not batch.num_rows:
         return
-    block = np.cumsum(sum(pc.binary_length(batch.column(c)).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)) // SLICE_BYTES
+    block = np.cumsum(sum(pc.binary_length(batch.column(c)).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)) // (size or SLICE_BYTES)
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:

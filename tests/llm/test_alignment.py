@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from tastegrid.llm import alignment, texts
+from tastegrid.llm import alignment
 from tests.llm.corpus import SCHEMA, corpus, frame
 
 
@@ -38,7 +38,7 @@ def plain_tokens(folder: str, rows: list[str]) -> list[tuple[list, list]]:
 
 
 def test_matches_plain_walk(spark, monkeypatch):
-    monkeypatch.setattr(texts, "SLICE_BYTES", 5000)
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 5000)
     folder = os.environ["TOKENIZER_DIR"]
     rows = corpus() + [(900, "▁ marked", "en", "s", "r", 1), (901, "a\x00b\U0001f468‍\U0001f469 你好", "en", "s", "r", 1)]
     tokens = plain_tokens(folder, [r[1] or "" for r in rows])
