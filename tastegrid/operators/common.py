@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.session import checkpoint_dir
@@ -13,6 +13,20 @@ from tastegrid.session import checkpoint_dir
 # task as one array.  Catalogues are small reference tables; a larger one is an
 # error rather than a silent slow path.
 MAX_CATALOGUE = 100_000
+# Numbers a frame's independent parts from 0, such as the folds of a cross-validation.
+PART = "part"
+
+
+def with_part(df: DataFrame) -> DataFrame:
+    """``df`` with its PART column; a frame without one is a single part."""
+    return df if PART in df.columns else df.withColumn(PART, F.lit(0))
+
+
+def of_part(values: list[float]) -> Column:
+    """The row's part's value; ``values`` holds one number per part."""
+    if len(values) == 1:
+        return F.lit(float(values[0]))
+    return F.element_at(F.array(*(F.lit(float(v)) for v in values)), F.col(PART) + 1)
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -1,60 +1,55 @@
 """Baseline predictor: global mean plus regularised user and item biases.
 
 Each epoch sets ``b_i = sum(r - mu - b_u) / (reg_item + n_i)`` and then
-``b_u = sum(r - mu - b_i) / (reg_user + n_u)``.  The ratings are hash-partitioned
-by user once and kept; user biases inherit that partitioning, so the per-user
-step runs without a shuffle and the per-item step shuffles only partial sums
-(one row per item per task).  Item biases are one row per catalogue item and
-are broadcast after a size check.
+``b_u = sum(r - mu - b_i) / (reg_user + n_u)``.  A user's bias follows from the restaurants'
+biases and the user's own row of ratings, so an epoch is one pass that shuffles a sum per restaurant
+and task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.common import MAX_CATALOGUE, cut_lineage
-from tastegrid.operators.predictors.base import RatingModel, finish, global_mean
+from tastegrid.operators.common import PART, cut_lineage, of_part, with_part
+from tastegrid.operators.predictors.base import RatingModel, part_moments
+from tastegrid.operators.predictors.user_rows import user_rows
 
 
 @dataclass
 class BaselineModel(RatingModel):
-    mu: float
-    user_bias: DataFrame  # user_id, bu
-    item_bias: DataFrame  # item_id, bi
+    means: list[float]
+    user_bias: DataFrame  # part, user_id, bu
+    item_bias: DataFrame  # part, item_id, bi
 
     def with_estimate(self, pairs: DataFrame, name: str = "b_ui") -> DataFrame:
         """Add the unclipped baseline estimate; an unknown side contributes 0."""
-        p = pairs.join(self.user_bias, "user_id", "left").join(self.item_bias, "item_id", "left")
-        return p.withColumn(name, F.lit(self.mu) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0))
-                            ).drop("bu", "bi")
+        p = pairs.join(self.user_bias, [PART, "user_id"], "left").join(self.item_bias, [PART, "item_id"], "left")
+        return p.withColumn(name, of_part(self.means) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0))).drop("bu", "bi")
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        return finish(self.with_estimate(pairs, "_raw"))
+    def estimate(self, pairs: DataFrame) -> DataFrame:
+        return self.with_estimate(pairs, "_raw")
 
 
-def fit_baseline(train: DataFrame, epochs: int = 10, reg_user: float = 15.0, reg_item: float = 10.0,
-                 checkpoint_every: int = 3) -> BaselineModel:
-    r = train.select("user_id", "item_id", "rating").repartition("user_id").persist()
-    mu = global_mean(r)
-    n_items = r.select("item_id").distinct().count()
-    small_items = n_items <= MAX_CATALOGUE
-    bu = None
-    bi = None
-    for epoch in range(epochs):
-        if bu is None:
-            resid = r.withColumn("x", F.col("rating") - F.lit(mu))
-        else:
-            resid = r.join(bu, "user_id").withColumn("x", F.col("rating") - F.lit(mu) - F.col("bu"))
-        bi = resid.groupBy("item_id").agg((F.sum("x") / (F.lit(reg_item) + F.count(F.lit(1)))).alias("bi"))
-        side = F.broadcast(bi) if small_items else bi
-        bu = r.join(side, "item_id").groupBy("user_id").agg(
-            (F.sum(F.col("rating") - F.lit(mu) - F.col("bi")) / (F.lit(reg_user) + F.count(F.lit(1)))).alias("bu"))
-        if checkpoint_every and (epoch + 1) % checkpoint_every == 0 and epoch + 1 < epochs:
-            bu = cut_lineage(bu)
-    return BaselineModel(mu, bu, bi)
+def fit_baseline(train: DataFrame, epochs: int = 10, reg_user: float = 15.0, reg_item: float = 10.0) -> BaselineModel:
+    train = with_part(train).select(PART, "user_id", "item_id", "rating")
+    means = part_moments(train)[0]
+    mu, data = np.array(means), user_rows(train)
+    weight = reg_item + data.count
+    bi = data.count * (data.mean - mu[data.part]) / weight
+
+    def user_biases(bi: np.ndarray):
+        return lambda batch, r: r.per_user(r.value - mu[r.part[r.user]] - bi[r.slot]) / (reg_user + r.sizes)
+
+    for _ in range(epochs - 1):
+        find = user_biases(bi)
+        bi = data.sums(lambda batch, r: (r.value - mu[r.part[r.user]] - find(batch, r)[r.user])[:, None], 1)[:, 0] / weight
+    find = user_biases(bi)
+    users = cut_lineage(data.users(lambda batch, r: [find(batch, r)], "bu double"))
+    return BaselineModel(means, users, data.items({"bi": bi}))
 
 
 def baseline_sql(valid_cte: str, epochs: int = 10, reg_user: float = 15.0, reg_item: float = 10.0) -> str:

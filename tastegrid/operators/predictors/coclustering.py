@@ -4,132 +4,109 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import split_hash
-from tastegrid.operators.common import MAX_CATALOGUE, cut_lineage
-from tastegrid.operators.predictors.base import RatingModel, finish, global_mean
+from tastegrid.operators.common import PART, cut_lineage, of_part, with_part
+from tastegrid.operators.predictors.base import RatingModel, part_moments
+from tastegrid.operators.predictors.user_rows import user_rows
+
+#: Summed errors closer than this count as equal; the lowest cluster then wins.
+TIE = 1e-9
 
 
 @dataclass
 class CoClusteringModel(RatingModel):
     """prediction = cocluster mean + (mu_u - user-cluster mean) + (mu_i - item-cluster mean)."""
 
-    mu: float
-    users: DataFrame   # user_id, cu, mu_u
-    items: DataFrame   # item_id, ci, mu_i
-    ucl: DataFrame     # cu, ucl_mean
-    icl: DataFrame     # ci, icl_mean
-    cocl: DataFrame    # cu, ci, co_mean
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        p = (pairs.join(self.users, "user_id", "left").join(self.items, "item_id", "left")
-             .join(self.ucl, "cu", "left").join(self.icl, "ci", "left").join(self.cocl, ["cu", "ci"], "left"))
-        mu = F.lit(self.mu)
-        est = (F.coalesce("co_mean", mu) + (F.col("mu_u") - F.coalesce("ucl_mean", mu))
-               + (F.col("mu_i") - F.coalesce("icl_mean", mu)))
-        known = F.col("mu_u").isNotNull() & F.col("mu_i").isNotNull()
-        raw = F.when(known, est).otherwise(mu)
-        return finish(p.withColumn("_raw", raw)).drop("cu", "ci", "mu_u", "mu_i", "ucl_mean", "icl_mean",
-                                                      "co_mean")
-
-
-def _cluster_means(r: DataFrame, user_k: int, item_k: int, mu: float):
-    """Co-cluster, user-cluster and item-cluster means as Python lists (mu when empty).
-
-    One aggregate of at most ``user_k * item_k`` rows (partial sums map-side);
-    the row and column means follow from its sums and counts.
-    """
-    sums = {(row["cu"], row["ci"]): (row["s"], row["n"])
-            for row in r.groupBy("cu", "ci").agg(F.sum("rating").alias("s"), F.count("*").alias("n")).collect()}
-
-    def mean(cells):
-        s = sum(sums[c][0] for c in cells if c in sums)
-        n = sum(sums[c][1] for c in cells if c in sums)
-        return s / n if n else mu
+    means: list[float]
+    users: DataFrame   # part, user_id, cu, mu_u
+    items: DataFrame   # part, item_id, ci, mu_i
+    offsets: np.ndarray  # by part, cu and ci: the cocluster's mean less those of both clusters
 
-    co = [[mean([(u, i)]) for i in range(item_k)] for u in range(user_k)]
-    ucl = [mean([(u, i) for i in range(item_k)]) for u in range(user_k)]
-    icl = [mean([(u, i) for u in range(user_k)]) for i in range(item_k)]
-    return co, ucl, icl
+    def with_clusters(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with cu, mu_u, ci and mu_i, null for an unknown side."""
+        return pairs.join(self.users, [PART, "user_id"], "left").join(self.items, [PART, "item_id"], "left")
 
+    def estimate(self, pairs: DataFrame) -> DataFrame:
+        _, user_k, item_k = self.offsets.shape
+        flat = F.array(*(F.lit(float(x)) for x in self.offsets.ravel()))
+        offset = F.element_at(flat, (F.col(PART) * user_k + F.col("cu")) * item_k + F.col("ci") + 1)
+        raw = F.coalesce(F.col("mu_u") + F.col("mu_i") + offset, of_part(self.means))
+        return self.with_clusters(pairs).withColumn("_raw", raw).drop("cu", "ci", "mu_u", "mu_i")
 
-def _lit_array(values) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
 
+def _offsets(totals: np.ndarray, counts: np.ndarray, mu: np.ndarray) -> np.ndarray:
+    """Cocluster means less those of their user and item clusters, from sums by part, cu and ci; an empty cluster has mean mu."""
+    def mean(axes):
+        s, n = (x.sum(axis=axes, keepdims=True) if axes else x for x in (totals, counts))
+        return np.where(n > 0, s / np.maximum(n, 1), mu[:, None, None])
+    return mean(()) - mean((2,)) - mean((1,))
 
-def _argmin(errors: list[Column]) -> Column:
-    """Index of the smallest error, the lowest index on ties."""
-    return F.array_min(F.array(*[F.struct(e.alias("err"), F.lit(c).alias("c"))
-                                 for c, e in enumerate(errors)]))["c"]
 
+def _least(errors: np.ndarray) -> np.ndarray:
+    """The place of each row's least error, the first of those that tie."""
+    return np.argmax(errors <= errors.min(axis=1, keepdims=True) + TIE, axis=1)
 
-def _reassign(r: DataFrame, key: str, k: int, est_for) -> DataFrame:
-    """Per ``key``, the candidate cluster 0..k-1 with the least summed squared error.
 
-    One groupBy with k sum columns: every rating scores all candidates in the
-    same pass and the sums combine map-side.
-    """
-    sums = [F.sum((F.col("rating") - est_for(c)) ** 2).alias(f"e{c}") for c in range(k)]
-    best = r.groupBy(key).agg(*sums)
-    return best.select(key, _argmin([F.col(f"e{c}") for c in range(k)]).cast("int").alias("best"))
-
-
-def fit_co_clustering(train: DataFrame, user_k: int = 3, item_k: int = 3, epochs: int = 20,
-                      seed: int = 0) -> CoClusteringModel:
+def fit_co_clustering(train: DataFrame, user_k: int = 3, item_k: int = 3, epochs: int = 20, seed: int = 0,
+                      user_start: Column | None = None, item_start: Column | None = None) -> CoClusteringModel:
     """Alternating reassignment of users and items to the cluster with the least squared error.
 
-    Each epoch computes the cluster means once (a ``user_k * item_k`` summary,
-    bounded by the parameters, shipped to tasks as literal arrays), moves every
-    user to its best user cluster, then every item to its best item cluster
-    given the users' new clusters.  The estimate of a rating under clusters
-    (cu, ci) is co[cu][ci] + (mu_u - ucl[cu]) + (mu_i - icl[ci]); an empty
-    cluster's mean is mu.  Starting clusters are a seeded hash of the id.
+    Each epoch takes the cluster means, moves every user to the best user cluster, then every item to
+    the best item cluster given the users' new clusters.  The estimate of a rating under clusters
+    (cu, ci) is the model's; an empty cluster's mean is mu.  Starting clusters are columns made from
+    the ids, by default a seeded hash.  A user's cluster follows from the items' clusters and the means,
+    so an epoch is one pass over the users' rows, and what it adds up per item and user cluster also gives the next means.
     """
-    r0 = train.select("user_id", "item_id", "rating").persist()
-    mu = global_mean(r0)
-    users = r0.groupBy("user_id").agg(F.avg("rating").alias("mu_u")).withColumn(
-        "cu", F.pmod(split_hash(seed, "user_id"), F.lit(user_k)).cast("int"))
-    items = r0.groupBy("item_id").agg(F.avg("rating").alias("mu_i")).withColumn(
-        "ci", F.pmod(split_hash(seed + 1, "item_id"), F.lit(item_k)).cast("int"))
-    n_items = items.count()
-    users, items = cut_lineage(users), cut_lineage(items)
-
-    def joined(u: DataFrame, i: DataFrame) -> DataFrame:
-        return r0.join(u, "user_id").join(F.broadcast(i) if n_items <= MAX_CATALOGUE else i, "item_id")
-
+    train = with_part(train).select(PART, "user_id", "item_id", "rating")
+    start = lambda given, seed, key, k: (F.pmod(split_hash(seed, key), F.lit(k)) if given is None else given).cast("int").alias("start")
+    means = part_moments(train)[0]
+    mu, data = np.array(means), user_rows(train, start(user_start, seed, "user_id", user_k))
+    first = data.items({"place": np.arange(len(data.part))}).select("place", start(item_start, seed + 1, "item_id", item_k)).collect()
+    ci = np.array([c for _, c in sorted(first)])
+    own = lambda r: r.per_user(r.value) / r.sizes
+
+    def summed(find):
+        """By item and user cluster: number of ratings, their sum, and the sum of what they lie above their users' means."""
+        def numbers(batch, r):
+            cu, above = find(batch, r)[r.user], r.value - own(r)[r.user]
+            out = np.zeros((len(cu), 3 * user_k))
+            for i, x in enumerate((np.ones(len(cu)), r.value, above)):
+                out[np.arange(len(cu)), i * user_k + cu] = x
+            return out
+        return data.sums(numbers, 3 * user_k).reshape(-1, 3, user_k).transpose(1, 0, 2)
+
+    def offsets(n, s):
+        counts, totals = np.zeros((2, len(mu), item_k, user_k))
+        np.add.at(counts, (data.part, ci), n)
+        np.add.at(totals, (data.part, ci), s)
+        return _offsets(totals.transpose(0, 2, 1), counts.transpose(0, 2, 1), mu)
+
+    def nearest(d, ci):
+        """Users' best clusters under the offsets ``d`` and item clusters ``ci``."""
+        def find(batch, r):
+            above, at = r.value - own(r)[r.user] - data_mean[r.slot], r.user * item_k + ci[r.slot]
+            n, a = (np.bincount(at, w, len(r.sizes) * item_k).reshape(-1, 1, item_k) for w in (None, above))
+            shift = d[r.part]
+            return _least((n * shift ** 2 - 2 * a * shift).sum(axis=2))
+        return find
+
+    data_mean = data.mean
+    find = lambda batch, r: batch.column(3).to_numpy()
+    n, s, above = summed(find)
+    d = offsets(n, s)
     for _ in range(epochs):
-        co, ucl, icl = _cluster_means(joined(users, items), user_k, item_k, mu)
-        co_flat, ucl_a, icl_a = _lit_array([v for row in co for v in row]), _lit_array(ucl), _lit_array(icl)
-
-        def cell(cu, ci):
-            return F.element_at(co_flat, cu * F.lit(item_k) + ci + F.lit(1))
-
-        def est_user(c):
-            return (cell(F.lit(c), F.col("ci")) + F.col("mu_u") - F.lit(float(ucl[c]))
-                    + F.col("mu_i") - F.element_at(icl_a, F.col("ci") + F.lit(1)))
-
-        best_u = _reassign(joined(users, items), "user_id", user_k, est_user)
-        # Both assignments are checkpointed every epoch: the next epoch's plan
-        # starts from them, and a lost executor replays one epoch at most.
-        users = cut_lineage(users.join(best_u, "user_id").select("user_id", "mu_u", F.col("best").alias("cu")))
-
-        def est_item(c):
-            return (cell(F.col("cu"), F.lit(c)) + F.col("mu_u") - F.element_at(ucl_a, F.col("cu") + F.lit(1))
-                    + F.col("mu_i") - F.lit(float(icl[c])))
-
-        best_i = _reassign(joined(users, items), "item_id", item_k, est_item)
-        items = cut_lineage(items.join(best_i, "item_id").select("item_id", "mu_i", F.col("best").alias("ci")))
-
-    co, ucl, icl = _cluster_means(joined(users, items), user_k, item_k, mu)
-    spark = train.sparkSession
-    cocl = spark.createDataFrame([(u, i, float(co[u][i])) for u in range(user_k) for i in range(item_k)],
-                                 "cu int, ci int, co_mean double")
-    ucl_df = spark.createDataFrame([(u, float(ucl[u])) for u in range(user_k)], "cu int, ucl_mean double")
-    icl_df = spark.createDataFrame([(i, float(icl[i])) for i in range(item_k)], "ci int, icl_mean double")
-    return CoClusteringModel(mu, users.select("user_id", "cu", "mu_u"), items.select("item_id", "ci", "mu_i"),
-                             F.broadcast(ucl_df), F.broadcast(icl_df), F.broadcast(cocl))
+        find = nearest(d, ci)
+        n, s, above = summed(find)
+        shift = d.transpose(0, 2, 1)[data.part]  # by item, item cluster and user cluster
+        a = above - n * data.mean[:, None]
+        ci = _least((n[:, None] * shift ** 2 - 2 * a[:, None] * shift).sum(axis=2))
+        d = offsets(n, s)
+    users = cut_lineage(data.users(lambda batch, r: [find(batch, r).astype(np.int32), own(r)], "cu int, mu_u double"))
+    return CoClusteringModel(means, users, data.items({"ci": ci.astype(np.int32), "mu_i": data.mean}), d)
 
 
 @dataclass
@@ -140,18 +117,17 @@ class NormalModel(RatingModel):
     so a request always gets the same draw on any partitioning.
     """
 
-    mu: float
-    sigma: float
+    means: list[float]
+    deviations: list[float]
     seed: int = 0
     keys: tuple = ("user_id", "item_id")
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
+    def estimate(self, pairs: DataFrame) -> DataFrame:
         u1 = (split_hash(self.seed, *self.keys) + F.lit(1)) / F.lit(float(2**32) + 1.0)
         u2 = (split_hash(self.seed + 7919, *self.keys) + F.lit(1)) / F.lit(float(2**32) + 1.0)
         z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * 3.141592653589793) * u2)
-        return finish(pairs.withColumn("_raw", F.lit(self.mu) + F.lit(self.sigma) * z))
+        return pairs.withColumn("_raw", of_part(self.means) + of_part(self.deviations) * z)
 
 
 def fit_normal(train: DataFrame, seed: int = 0, keys: tuple = ("user_id", "item_id")) -> NormalModel:
-    row = train.agg(F.avg("rating"), F.stddev_pop("rating")).first()
-    return NormalModel(float(row[0]), float(row[1] or 0.0), seed, keys)
+    return NormalModel(*part_moments(with_part(train)), seed, keys)

@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import SCALE_MIN
-from tastegrid.operators.common import cut_lineage
-from tastegrid.operators.predictors.base import RatingModel, finish, global_mean
+from tastegrid.operators.common import PART, cut_lineage, of_part, with_part
+from tastegrid.operators.predictors.base import RatingModel, part_moments
 from tastegrid.operators.predictors.baseline import BaselineModel, fit_baseline
 
 #: Numbers that a task holds for its restaurants' sums before it hands them on.
 HELD = 1 << 25
+#: Factors of all restaurants together, in numbers, that travel to every task.
+SHIPPED = 1 << 22
 #: Multiplicative updates per non-negative solve.
 UPDATES = 40
 
@@ -72,26 +74,43 @@ def solve_users(sizes: np.ndarray, e: np.ndarray, q: np.ndarray, y: np.ndarray,
     return w
 
 
-def _solved(batch: pa.RecordBatch, shape: Shape):
-    """A batch's users: number of ratings, and per rating item, target, q; and the users' vectors."""
-    cells = batch.column(1)
+@dataclass(frozen=True)
+class Factors:
+    """The restaurants' factors by rising slot, where they are few enough to travel to every task."""
+
+    slots: np.ndarray
+    q: np.ndarray
+    y: np.ndarray
+
+
+def _solved(batch: pa.RecordBatch, shape: Shape, known: Factors | None):
+    """A batch's users: number of ratings, and per rating slot, target, q; and the users' vectors.
+
+    The factors are those ``known``, or lie beside each rating.
+    """
+    cells = batch.column(2)
     sizes = cells.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     flat = cells.flatten()
+    slots = flat.field("slot").to_numpy(zero_copy_only=False)
     e = flat.field("e").to_numpy(zero_copy_only=False).astype(float)
-    q = _matrix(flat.field("q"), shape.factors)
-    y = _matrix(flat.field("y"), shape.factors) if shape.implicit else q
-    return sizes, flat.field("item_id").to_numpy(zero_copy_only=False), e, q, solve_users(sizes, e, q, y, shape)
+    if known:
+        at = np.searchsorted(known.slots, slots)
+        q, y = known.q[at], known.y[at] if shape.implicit else None
+    else:
+        q, y = (_matrix(flat.field(c), shape.factors) for c in "qy")
+    return sizes, slots, e, q, solve_users(sizes, e, q, y, shape)
 
 
-def _user_vectors(shape: Shape):
+def _user_vectors(shape: Shape, known: Factors | None):
     def vectors(batches):
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(_solved(batch, shape)[-1]))], names=["user_id", "w"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(list(_solved(batch, shape, known)[-1]))],
+                                                 names=[PART, "user_id", "w"])
     return vectors
 
 
-def _item_sums(shape: Shape):
+def _item_sums(shape: Shape, known: Factors | None):
     """Per restaurant and factor k: row k of the normal matrix, then its right side, y's gradient, y's curvature and the raters."""
     f = shape.factors
 
@@ -99,14 +118,14 @@ def _item_sums(shape: Shape):
         sums = np.concatenate(list(held.values()))
         return pa.RecordBatch.from_arrays([
             pa.array(np.repeat(np.fromiter(held, np.int64), f)), pa.array(np.tile(np.arange(f, dtype=np.int32), len(held))),
-            pa.array(list(sums))], names=["item_id", "k", "sums"])
+            pa.array(list(sums))], names=["slot", "k", "sums"])
 
     def sums(batches):
         held: dict[int, np.ndarray] = {}
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sizes, items, e, q, w = _solved(batch, shape)
+            sizes, items, e, q, w = _solved(batch, shape, known)
             of = np.repeat(np.arange(len(sizes)), sizes)
             extra = np.zeros((len(sizes), f + 1))
             if shape.implicit:
@@ -151,62 +170,69 @@ def _solve_items(shape: Shape):
                 out_q.append(q)
                 out_y.append(y + (slope - shape.reg * n * y) / (bend + shape.reg * n) if shape.implicit else y)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out_q, pa.list_(pa.float64())),
-                                              pa.array(out_y, pa.list_(pa.float64()))], names=["item_id", "q", "y"])
+                                              pa.array(out_y, pa.list_(pa.float64()))], names=["slot", "q", "y"])
     return solve
 
 
 def factorise(cells: DataFrame, shape: Shape, epochs: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """(user_id, w) and (item_id, q) with ``w . q`` close to ``e`` in ``cells`` (user_id, item_id, e).
+    """(part, user_id, w) and (part, item_id, q) with ``w . q`` close to ``e`` in ``cells`` (part, user_id, item_id, e).
 
-    The cells are dealt by user once.  Each epoch joins the factors to them, which Spark does by
-    broadcast while the factors are small, so that only the restaurants' sums are shuffled.
+    Each user's cells are gathered into one row once.  While the factors are small they travel to
+    the tasks with each epoch, so that only the restaurants' sums are shuffled; larger ones are joined to the cells.
     """
     f = shape.factors
-    cells = cells.select("user_id", "item_id", F.col("e").cast("double")).repartition("user_id").persist()
+    slots = cut_lineage(cells.select(PART, "item_id").distinct().withColumn("slot", F.monotonically_increasing_id()))
+    rows = cut_lineage(cells.join(slots, [PART, "item_id"]).groupBy(PART, "user_id").agg(
+        F.collect_list(F.struct("slot", F.col("e").cast("double").alias("e"))).alias("cells")))
+    few = slots.count() * f <= SHIPPED
     # The start is a hash of the restaurant and the factor's number: the same in every run.
     draw = F.transform(F.sequence(F.lit(1), F.lit(f)), lambda k: F.shiftrightunsigned(
         F.xxhash64("item_id", k, F.lit(seed)), 11) / float(1 << 53) - (0.0 if shape.nonnegative else 0.5))
-    items = cut_lineage(cells.select("item_id").distinct().select(
-        "item_id", draw.alias("q"), F.array_repeat(F.lit(0.0), f).alias("y")))
-    used = ["item_id", "e", "q", *(["y"] if shape.implicit else [])]
+    items = cut_lineage(slots.select("slot", draw.alias("q"), F.array_repeat(F.lit(0.0), f).alias("y")))
 
-    def by_user(state: DataFrame) -> DataFrame:
-        return cells.join(state, "item_id").groupBy("user_id").agg(F.collect_list(F.struct(*used)).alias("cells"))
+    def by_user(state: DataFrame) -> tuple[DataFrame, Factors | None]:
+        if few:
+            table = state.orderBy("slot").toArrow()
+            return rows, Factors(table["slot"].to_numpy(), *(_matrix(table[c].combine_chunks(), f) for c in "qy"))
+        single = rows.select(PART, "user_id", F.explode("cells").alias("cell")).select(PART, "user_id", "cell.*")
+        return single.join(state, "slot").groupBy(PART, "user_id").agg(F.collect_list(F.struct("slot", "e", "q", "y")).alias("cells")), None
 
     total = F.array(*(F.sum(F.col("sums")[i]) for i in range(f + 4))).alias("sums")
     for _ in range(epochs):
-        sums = by_user(items).mapInArrow(_item_sums(shape), "item_id bigint, k int, sums array<double>").groupBy("item_id", "k").agg(total)
-        rows = sums.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("k", "sums"))).alias("rows"))
-        items = cut_lineage(rows.join(items, "item_id").select("item_id", "rows", "q", "y").mapInArrow(
-            _solve_items(shape), "item_id bigint, q array<double>, y array<double>"))
-    users = cut_lineage(by_user(items).mapInArrow(_user_vectors(shape), "user_id bigint, w array<double>"))
-    cells.unpersist()
-    return users, items.select("item_id", "q")
+        users, known = by_user(items)
+        sums = users.mapInArrow(_item_sums(shape, known), "slot bigint, k int, sums array<double>").groupBy("slot", "k").agg(total)
+        wanted = sums.groupBy("slot").agg(F.sort_array(F.collect_list(F.struct("k", "sums"))).alias("rows"))
+        items = cut_lineage(wanted.join(items, "slot").select("slot", "rows", "q", "y").mapInArrow(
+            _solve_items(shape), "slot bigint, q array<double>, y array<double>"))
+    users, known = by_user(items)
+    users = cut_lineage(users.mapInArrow(_user_vectors(shape, known), f"{PART} int, user_id bigint, w array<double>"))
+    return users, items.join(slots, "slot").select(PART, "item_id", "q")
 
 
 @dataclass
 class FactorModel(RatingModel):
     """Factors over the baseline's estimate, or over a fixed shift where there is no baseline."""
 
-    mu: float
-    users: DataFrame  # user_id, w
-    items: DataFrame  # item_id, q
+    means: list[float]
+    users: DataFrame  # part, user_id, w
+    items: DataFrame  # part, item_id, q
     baseline: BaselineModel | None = None
     shift: float = 0.0
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        scored = pairs.join(self.users, "user_id", "left").join(self.items, "item_id", "left").withColumn(
+    def estimate(self, pairs: DataFrame) -> DataFrame:
+        scored = pairs.join(self.users, [PART, "user_id"], "left").join(self.items, [PART, "item_id"], "left").withColumn(
             "_dot", F.aggregate(F.zip_with("w", "q", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)).drop("w", "q")
         if self.baseline is None:
-            return finish(scored.withColumn("_raw", F.coalesce(F.col("_dot") - self.shift, F.lit(self.mu))).drop("_dot"))
+            return scored.withColumn("_raw", F.coalesce(F.col("_dot") - self.shift, of_part(self.means))).drop("_dot")
         scored = self.baseline.with_estimate(scored, "_b")
-        return finish(scored.withColumn("_raw", F.col("_b") + F.coalesce("_dot", F.lit(0.0))).drop("_dot", "_b"))
+        return scored.withColumn("_raw", F.col("_b") + F.coalesce("_dot", F.lit(0.0))).drop("_dot", "_b")
 
 
 def _over_baseline(train: DataFrame, shape: Shape, epochs: int, seed: int) -> FactorModel:
+    train = with_part(train).select(PART, "user_id", "item_id", "rating")
     base = fit_baseline(train)
-    left = base.with_estimate(train.select("user_id", "item_id", "rating"), "_b").withColumn("e", F.col("rating") - F.col("_b"))
-    return FactorModel(base.mu, *factorise(left, shape, epochs, seed), baseline=base)
+    left = base.with_estimate(train, "_b").withColumn("e", F.col("rating") - F.col("_b"))
+    return FactorModel(base.means, *factorise(left, shape, epochs, seed), baseline=base)
 
 
 def fit_biased_mf(train: DataFrame, factors: int = 100, epochs: int = 20, reg: float = 0.02, seed: int = 0) -> FactorModel:
@@ -219,5 +245,6 @@ def fit_svdpp(train: DataFrame, factors: int = 20, epochs: int = 20, reg: float
 
 def fit_nmf(train: DataFrame, factors: int = 15, epochs: int = 50, reg: float = 0.06, seed: int = 0,
             shift: float = -SCALE_MIN) -> FactorModel:
+    train = with_part(train)
     shifted = train.withColumn("e", F.col("rating") + F.lit(shift))
-    return FactorModel(global_mean(train), *factorise(shifted, Shape(factors, reg, nonnegative=True), epochs, seed), shift=shift)
+    return FactorModel(part_moments(train)[0], *factorise(shifted, Shape(factors, reg, nonnegative=True), epochs, seed), shift=shift)

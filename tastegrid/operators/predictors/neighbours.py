@@ -21,8 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.common import attach_scalars, catalogue_array
-from tastegrid.operators.predictors.base import RatingModel, finish, global_mean
+from tastegrid.operators.common import PART, attach_scalars, catalogue_array, cut_lineage, of_part, with_part
+from tastegrid.operators.predictors.base import RatingModel, part_moments
 from tastegrid.operators.predictors.baseline import BaselineModel, fit_baseline
 from tastegrid.operators.similarity import item_neighbours, sparse_vectors
 
@@ -32,81 +32,65 @@ KINDS = ("basic", "means", "zscore", "baseline")
 @dataclass
 class KnnModel(RatingModel):
     kind: str
-    mu: float
-    sd: float
+    means: list[float]
     train: DataFrame
     items: DataFrame
-    stats: DataFrame  # user_id, mu_u, sd_u
+    stats: DataFrame  # part, user_id, mu_u, sd_u
     baseline: BaselineModel | None
     k: int = 40
 
     def neighbours(self, pairs: DataFrame) -> DataFrame:
-        """(user_id, item_id, rank, neighbour_id, similarity, neighbour_rating) for the known pairs."""
+        """(part, user_id, item_id, rank, neighbour_id, similarity, neighbour_rating) for the known pairs."""
         cat = catalogue_array(self.items).select("catalogue")
-        known_items = self.train.select("item_id").distinct()
-        req = (pairs.select("user_id", "item_id").where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-               .join(self.stats.select("user_id"), "user_id", "left_semi")
-               .join(known_items, "item_id", "left_semi").distinct())
+        known_items = self.train.select(PART, "item_id").distinct()
+        req = (with_part(pairs).select(PART, "user_id", "item_id").where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+               .join(self.stats.select(PART, "user_id"), [PART, "user_id"], "left_semi")
+               .join(known_items, [PART, "item_id"], "left_semi").distinct())
         req = attach_scalars(req, cat).select(
-            "user_id", (F.array_position("catalogue", F.col("item_id")) - 1).cast("int").alias("idx"))
-        per_user = req.groupBy("user_id").agg(F.collect_set("idx").alias("req"))
-        vecs = sparse_vectors(self.train, self.items)
-        queries = vecs.join(per_user, "user_id")
-        found = item_neighbours(queries, vecs, "msd", self.k)
-        found = attach_scalars(found, cat).withColumn(
+            PART, "user_id", (F.array_position("catalogue", F.col("item_id")) - 1).cast("int").alias("idx"))
+        per_user = req.groupBy(PART, "user_id").agg(F.collect_set("idx").alias("req"))
+        vecs = cut_lineage(sparse_vectors(self.train, self.items))
+        found = item_neighbours(vecs.join(per_user, [PART, "user_id"]), vecs, "msd", self.k)
+        return attach_scalars(found, cat).withColumn(
             "item_id", F.element_at("catalogue", F.col("req_idx") + 1)).drop("catalogue", "req_idx")
-        return found
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        n = self.neighbours(pairs)
-        st = self.stats
-        nst = st.select(F.col("user_id").alias("neighbour_id"), F.col("mu_u").alias("mu_v"),
-                        F.col("sd_u").alias("sd_v"))
-        n = n.join(nst, "neighbour_id", "left")
+    def with_terms(self, found: DataFrame) -> DataFrame:
+        """``neighbours`` with what each kind averages: basic, means, zscore and, with a baseline, baseline."""
+        stats = self.stats.select(PART, F.col("user_id").alias("neighbour_id"), F.col("mu_u").alias("mu_v"), F.col("sd_u").alias("sd_v"))
+        rating = F.col("neighbour_rating")
+        n = found.join(stats, [PART, "neighbour_id"]).withColumn("basic", rating).withColumn("means", rating - F.col("mu_v")).withColumn(
+            "zscore", F.col("means") / F.col("sd_v")).drop("mu_v", "sd_v")
+        if self.baseline is None:
+            return n
+        own = n.withColumnRenamed("user_id", "_asker").withColumnRenamed("neighbour_id", "user_id")
+        own = self.baseline.with_estimate(own, "_b").withColumn("baseline", rating - F.col("_b")).drop("_b")
+        return own.withColumnRenamed("user_id", "neighbour_id").withColumnRenamed("_asker", "user_id")
+
+    def estimate(self, pairs: DataFrame) -> DataFrame:
+        agg = self.with_terms(self.neighbours(pairs)).groupBy(PART, "user_id", "item_id").agg(
+            (F.sum(F.col("similarity") * F.col(self.kind)) / F.sum("similarity")).alias("_nb"))
+        ik = self.train.select(PART, "item_id").distinct().withColumn("_ik", F.lit(1))
+        p = (pairs.join(agg, [PART, "user_id", "item_id"], "left").join(self.stats, [PART, "user_id"], "left")
+             .join(ik, [PART, "item_id"], "left"))
+        known = F.col("mu_u").isNotNull() & F.col("_ik").isNotNull()
+        mu, nb = of_part(self.means), F.coalesce("_nb", F.lit(0.0))
         if self.kind == "basic":
-            term = F.col("neighbour_rating")
+            raw = F.coalesce("_nb", mu)
         elif self.kind == "means":
-            term = F.col("neighbour_rating") - F.col("mu_v")
+            raw = F.when(known, F.col("mu_u") + nb).otherwise(mu)
         elif self.kind == "zscore":
-            term = (F.col("neighbour_rating") - F.col("mu_v")) / F.col("sd_v")
+            raw = F.when(known, F.col("mu_u") + F.col("sd_u") * nb).otherwise(mu)
         else:
-            nb = self.baseline.user_bias.select(F.col("user_id").alias("neighbour_id"), F.col("bu").alias("b_v"))
-            n = n.join(nb, "neighbour_id", "left").join(self.baseline.item_bias, "item_id", "left")
-            term = F.col("neighbour_rating") - (F.lit(self.mu) + F.coalesce("b_v", F.lit(0.0))
-                                                + F.coalesce("bi", F.lit(0.0)))
-        agg = n.groupBy("user_id", "item_id").agg(
-            (F.sum(F.col("similarity") * term) / F.sum("similarity")).alias("_nb"))
-        p = pairs.join(agg, ["user_id", "item_id"], "left").join(st, "user_id", "left")
-        item_known = F.col("_ik").isNotNull()
-        p = p.join(self.train.select("item_id").distinct().withColumn("_ik", F.lit(1)), "item_id", "left")
-        user_known = F.col("mu_u").isNotNull()
-        mu = F.lit(self.mu)
-        if self.kind == "basic":
-            raw = F.when(user_known & item_known, F.coalesce("_nb", mu)).otherwise(mu)
-        elif self.kind == "means":
-            raw = F.when(user_known & item_known, F.col("mu_u") + F.coalesce("_nb", F.lit(0.0))).otherwise(mu)
-        elif self.kind == "zscore":
-            raw = F.when(user_known & item_known,
-                         F.col("mu_u") + F.col("sd_u") * F.coalesce("_nb", F.lit(0.0))).otherwise(mu)
-        else:
-            p = self.baseline.with_estimate(p, "b_ui")
-            raw = F.col("b_ui") + F.when(user_known & item_known, F.coalesce("_nb", F.lit(0.0))).otherwise(0.0)
-        out = p.withColumn("_raw", raw)
-        return finish(out).drop("_nb", "mu_u", "sd_u", "_ik", "b_ui")
-
-
-def user_moments(train: DataFrame, sd_global: float) -> DataFrame:
-    """Per user: mean and population deviation (the global one where it is 0)."""
-    return train.groupBy("user_id").agg(F.avg("rating").alias("mu_u"), F.stddev_pop("rating").alias("_sd")).select(
-        "user_id", "mu_u", F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(sd_global)).alias("sd_u"))
+            p, raw = self.baseline.with_estimate(p, "b_ui"), F.col("b_ui") + nb
+        return p.withColumn("_raw", raw).drop("_nb", "mu_u", "sd_u", "_ik", "b_ui")
 
 
 def fit_knn(train: DataFrame, items: DataFrame, kind: str = "basic", k: int = 40) -> KnnModel:
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}")
-    train = train.select("user_id", "item_id", "rating").persist()
-    mu = global_mean(train)
-    sd = float(train.agg(F.stddev_pop("rating")).first()[0] or 0.0)
-    stats = user_moments(train, sd if sd > 0 else 1.0)
-    base = fit_baseline(train) if kind == "baseline" else None
-    return KnnModel(kind, mu, sd, train, items, stats, base, k)
+    train = cut_lineage(with_part(train).select(PART, "user_id", "item_id", "rating"))
+    means, deviations = part_moments(train)
+    # A user whose ratings are all equal gets the deviation of all ratings.
+    stats = cut_lineage(train.groupBy(PART, "user_id").agg(F.avg("rating").alias("mu_u"), F.stddev_pop("rating").alias("_sd")).select(
+        PART, "user_id", "mu_u", F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(of_part([d or 1.0 for d in deviations])).alias("sd_u")))
+    return KnnModel(kind, means, train, items, stats, fit_baseline(train) if kind == "baseline" else None, k)

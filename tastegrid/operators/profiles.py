@@ -177,6 +177,12 @@ def dense_core(v: DataFrame, user_more_than: int = FREQUENT_USER_MORE_THAN) -> D
             .select("user_id", "item_id", "rating"))
 
 
+def comparison_core(v: DataFrame, user_more_than: int = FREQUENT_USER_MORE_THAN) -> DataFrame:
+    """Valid ratings of frequent users, on the restaurants that are frequent among those users alone."""
+    theirs = v.join(frequent_users(v, user_more_than).select("user_id"), "user_id", "left_semi")
+    return theirs.join(frequent_items(theirs).select("item_id"), "item_id", "left_semi").select("user_id", "item_id", "rating")
+
+
 def complete_users(v: DataFrame, items: DataFrame) -> DataFrame:
     """Users with a valid rating for every catalogue restaurant."""
     counts = attach_scalars(user_counts(v), item_count(items))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tastegrid.operators.common import attach_scalars, catalogue_array
+from tastegrid.operators.common import PART, attach_scalars, catalogue_array, with_part
 
 DEFAULT_TILE = 1024
 RANK_DECIMALS = 12
@@ -35,13 +35,13 @@ RANK_DECIMALS = 12
 def sparse_vectors(v: DataFrame, items: DataFrame) -> DataFrame:
     """Per user: item indices (position in the sorted catalogue) and ratings.
 
-    One bounded list per user (at most one rating per catalogue item).
+    One bounded list per user (at most one rating per catalogue item), and per part where ``v`` has parts.
     """
     cat = catalogue_array(items).select("catalogue", "catalogue_size")
-    indexed = attach_scalars(v.select("user_id", "item_id", "rating"), cat).select(
-        "user_id", (F.array_position("catalogue", F.col("item_id")) - 1).cast("int").alias("idx"), "rating",
+    indexed = attach_scalars(with_part(v).select(PART, "user_id", "item_id", "rating"), cat).select(
+        PART, "user_id", (F.array_position("catalogue", F.col("item_id")) - 1).cast("int").alias("idx"), "rating",
         F.col("catalogue_size").cast("int").alias("m"))
-    return indexed.groupBy("user_id").agg(
+    return indexed.groupBy(PART, "user_id").agg(
         F.collect_list("idx").alias("idx"), F.collect_list("rating").alias("val"), F.first("m").alias("m"))
 
 
@@ -79,6 +79,7 @@ def _order(sims: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 NEIGHBOUR_SCHEMA = T.StructType([
+    T.StructField(PART, T.IntegerType()),
     T.StructField("user_id", T.LongType()), T.StructField("req_idx", T.IntegerType()),
     T.StructField("neighbour_id", T.LongType()), T.StructField("similarity", T.DoubleType()),
     T.StructField("neighbour_rating", T.DoubleType()),
@@ -100,7 +101,7 @@ def _tile_fn(metric: str, mode: str, k: int):
             empty = pd.DataFrame({"user_a": pd.Series([], dtype="int64"), "user_b": pd.Series([], dtype="int64"),
                                   "similarity": pd.Series([], dtype="float64")})
         else:
-            empty = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "req_idx": pd.Series([], dtype="int32"),
+            empty = pd.DataFrame({PART: pd.Series([], dtype="int32"), "user_id": pd.Series([], dtype="int64"), "req_idx": pd.Series([], dtype="int32"),
                                   "neighbour_id": pd.Series([], dtype="int64"),
                                   "similarity": pd.Series([], dtype="float64"),
                                   "neighbour_rating": pd.Series([], dtype="float64")})
@@ -141,7 +142,7 @@ def _tile_fn(metric: str, mode: str, k: int):
                 out_v.append(cid[top]); out_s.append(srow[top]); out_r.append(rv[top, item])
         if not out_u:
             return empty
-        return pd.DataFrame({"user_id": np.concatenate(out_u), "req_idx": np.concatenate(out_i).astype(np.int32),
+        return pd.DataFrame({PART: pdf[PART].iloc[0], "user_id": np.concatenate(out_u), "req_idx": np.concatenate(out_i).astype(np.int32),
                              "neighbour_id": np.concatenate(out_v), "similarity": np.concatenate(out_s),
                              "neighbour_rating": np.concatenate(out_r)})
 
@@ -164,7 +165,7 @@ def _tiles(queries: DataFrame, candidates: DataFrame, n_q: int, n_c: int, tile:
     else:
         q = queries.withColumn("qb", qb).withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
         c = candidates.withColumn("cb", cb).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
-    cols = ["qb", "cb", "side", "user_id", "idx", "val", "m", "req"]
+    cols = [PART, "qb", "cb", "side", "user_id", "idx", "val", "m", "req"]
     return q.withColumn("side", F.lit(0)).select(*cols).unionByName(c.withColumn("side", F.lit(1)).select(*cols))
 
 
@@ -183,8 +184,8 @@ def top_neighbours(query_vecs: DataFrame, cand_vecs: DataFrame, metric: str, k:
     q = query_vecs.withColumn("req", F.lit(None).cast("array<int>"))
     c = cand_vecs.withColumn("req", F.lit(None).cast("array<int>"))
     tiles = _tiles(q, c, n_q, n_c, tile)
-    found = tiles.groupBy("qb", "cb").applyInPandas(_tile_fn(metric, "user_topk", k), NEIGHBOUR_SCHEMA)
-    return _merge_topk(found, ["user_id"], k).select("user_id", F.col("rank").cast("int"), "neighbour_id",
+    found = tiles.groupBy(PART, "qb", "cb").applyInPandas(_tile_fn(metric, "user_topk", k), NEIGHBOUR_SCHEMA)
+    return _merge_topk(found, [PART, "user_id"], k).select("user_id", F.col("rank").cast("int"), "neighbour_id",
                                                        "similarity")
 
 
@@ -193,12 +194,12 @@ def item_neighbours(query_vecs: DataFrame, cand_vecs: DataFrame, metric: str, k:
     """For each query user and each requested item index in ``req``, the k most similar
     candidates who rated that item, with their rating of it.
 
-    Returns (user_id, req_idx, rank, neighbour_id, similarity, neighbour_rating).
+    Returns (part, user_id, req_idx, rank, neighbour_id, similarity, neighbour_rating); parts never mix.
     """
     n_q, n_c = query_vecs.count(), cand_vecs.count()
     tiles = _tiles(query_vecs, cand_vecs.withColumn("req", F.lit(None).cast("array<int>")), n_q, n_c, tile)
-    found = tiles.groupBy("qb", "cb").applyInPandas(_tile_fn(metric, "item_topk", k), NEIGHBOUR_SCHEMA)
-    return _merge_topk(found, ["user_id", "req_idx"], k)
+    found = tiles.groupBy(PART, "qb", "cb").applyInPandas(_tile_fn(metric, "item_topk", k), NEIGHBOUR_SCHEMA)
+    return _merge_topk(found, [PART, "user_id", "req_idx"], k)
 
 
 def all_pairs(vecs: DataFrame, metric: str, tile: int = DEFAULT_TILE) -> DataFrame:
@@ -206,4 +207,4 @@ def all_pairs(vecs: DataFrame, metric: str, tile: int = DEFAULT_TILE) -> DataFra
     n = vecs.count()
     v = vecs.withColumn("req", F.lit(None).cast("array<int>"))
     tiles = _tiles(v, v, n, n, tile, triangular=True)
-    return tiles.groupBy("qb", "cb").applyInPandas(_tile_fn(metric, "pairs", 0), PAIR_SCHEMA)
+    return tiles.groupBy(PART, "qb", "cb").applyInPandas(_tile_fn(metric, "pairs", 0), PAIR_SCHEMA)
