@@ -24,6 +24,7 @@ from tastegrid.functions.columns import SCALE_MIN
 from tastegrid.operators.common import PART, cut_lineage, of_part, with_part
 from tastegrid.operators.predictors.base import RatingModel, part_moments
 from tastegrid.operators.predictors.baseline import BaselineModel, fit_baseline
+from tastegrid.operators.predictors.user_rows import spread_by_user
 
 #: Numbers that a task holds for its restaurants' sums before it hands them on.
 HELD = 1 << 25
@@ -182,29 +183,30 @@ def factorise(cells: DataFrame, shape: Shape, epochs: int, seed: int = 0) -> tup
     """
     f = shape.factors
     slots = cut_lineage(cells.select(PART, "item_id").distinct().withColumn("slot", F.monotonically_increasing_id()))
-    rows = cut_lineage(cells.join(slots, [PART, "item_id"]).groupBy(PART, "user_id").agg(
+    rows = cut_lineage(spread_by_user(cells.join(slots, [PART, "item_id"])).groupBy(PART, "user_id").agg(
         F.collect_list(F.struct("slot", F.col("e").cast("double").alias("e"))).alias("cells")))
     few = slots.count() * f <= SHIPPED
     # The start is a hash of the restaurant and the factor's number: the same in every run.
     draw = F.transform(F.sequence(F.lit(1), F.lit(f)), lambda k: F.shiftrightunsigned(
         F.xxhash64("item_id", k, F.lit(seed)), 11) / float(1 << 53) - (0.0 if shape.nonnegative else 0.5))
-    items = cut_lineage(slots.select("slot", draw.alias("q"), F.array_repeat(F.lit(0.0), f).alias("y")))
 
-    def by_user(state: DataFrame) -> tuple[DataFrame, Factors | None]:
+    def held(state: DataFrame) -> tuple[DataFrame, DataFrame, Factors | None]:
+        """The restaurants' state, computed; the users' rows to go with it, and the factors where those don't hold them."""
         if few:
-            table = state.orderBy("slot").toArrow()
-            return rows, Factors(table["slot"].to_numpy(), *(_matrix(table[c].combine_chunks(), f) for c in "qy"))
+            table = state.toArrow().sort_by("slot")
+            known = Factors(table["slot"].to_numpy(), *(_matrix(table[c].combine_chunks(), f) for c in "qy"))
+            return cells.sparkSession.createDataFrame(table), rows, known
+        state = cut_lineage(state)
         single = rows.select(PART, "user_id", F.explode("cells").alias("cell")).select(PART, "user_id", "cell.*")
-        return single.join(state, "slot").groupBy(PART, "user_id").agg(F.collect_list(F.struct("slot", "e", "q", "y")).alias("cells")), None
+        return state, single.join(state, "slot").groupBy(PART, "user_id").agg(F.collect_list(F.struct("slot", "e", "q", "y")).alias("cells")), None
 
+    items, users, known = held(slots.select("slot", draw.alias("q"), F.array_repeat(F.lit(0.0), f).alias("y")))
     total = F.array(*(F.sum(F.col("sums")[i]) for i in range(f + 4))).alias("sums")
     for _ in range(epochs):
-        users, known = by_user(items)
         sums = users.mapInArrow(_item_sums(shape, known), "slot bigint, k int, sums array<double>").groupBy("slot", "k").agg(total)
         wanted = sums.groupBy("slot").agg(F.sort_array(F.collect_list(F.struct("k", "sums"))).alias("rows"))
-        items = cut_lineage(wanted.join(items, "slot").select("slot", "rows", "q", "y").mapInArrow(
+        items, users, known = held(wanted.join(items, "slot").select("slot", "rows", "q", "y").mapInArrow(
             _solve_items(shape), "slot bigint, q array<double>, y array<double>"))
-    users, known = by_user(items)
     users = cut_lineage(users.mapInArrow(_user_vectors(shape, known), f"{PART} int, user_id bigint, w array<double>"))
     return users, items.join(slots, "slot").select(PART, "item_id", "q")
 

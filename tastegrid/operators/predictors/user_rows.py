@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.common import PART, cut_lineage
+from tastegrid.session import shuffle_partitions
 
 #: Restaurants, counted once per part, whose state Spark's driver agrees to hold.
 MAX_SLOTS = 10_000_000
@@ -90,6 +91,11 @@ class UserRows:
         return self.rows.sparkSession.createDataFrame(table)
 
 
+def spread_by_user(df: DataFrame) -> DataFrame:
+    """``df`` dealt by user over all shuffle partitions, however few its bytes, as each pass computes much per rating."""
+    return df.repartition(shuffle_partitions(df.sparkSession), PART, "user_id")
+
+
 def user_rows(train: DataFrame, *more) -> UserRows:
     """Deal ``train`` (part, user_id, item_id, rating) to one row per user; ``more`` are further columns made from the user's id."""
     stats = train.groupBy(PART, "item_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean"))
@@ -97,7 +103,7 @@ def user_rows(train: DataFrame, *more) -> UserRows:
         raise ValueError(f"more than {MAX_SLOTS} restaurants")
     found = stats.orderBy(PART, "item_id").toArrow()
     slots = train.sparkSession.createDataFrame(found.select([PART, "item_id"]).append_column("slot", pa.array(np.arange(len(found)))))
-    rows = train.join(slots, [PART, "item_id"]).groupBy(PART, "user_id").agg(
+    rows = spread_by_user(train.join(slots, [PART, "item_id"])).groupBy(PART, "user_id").agg(
         F.collect_list(F.struct("slot", F.col("rating").cast("double").alias("rating"))).alias("cells"))
     return UserRows(cut_lineage(rows.select(F.col(PART).cast("int").alias(PART), F.col("user_id").cast("bigint").alias("user_id"), "cells", *more)),
                     *(found[c].to_numpy() for c in (PART, "item_id", "n", "mean")))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastegrid.operators.evaluation import holdout_split
+from tastegrid.operators.predictors import factorization
 from tastegrid.operators.predictors.baseline import fit_baseline
 from tastegrid.operators.predictors.factorization import Shape, fit_biased_mf, fit_nmf, fit_svdpp, solve_users
 from tastegrid.plans.base import load_valid
@@ -29,6 +30,14 @@ def test_user_vectors_are_ridge_solutions():
             assert np.allclose(w, p + z)
 
 
+def test_joined_factors_agree_with_shipped_ones(spark, monkeypatch):
+    v = load_valid(spark, scale_folder("sf0.001")).select("user_id", "item_id", "rating")
+    scores = lambda: [r.prediction for r in fit_biased_mf(v, factors=4, epochs=2).predict(v).orderBy("user_id", "item_id").collect()]
+    shipped = scores()
+    monkeypatch.setattr(factorization, "SHIPPED", 0)
+    assert np.allclose(shipped, scores())
+
+
 def test_hold_out_errors_are_below_the_baselines(spark):
     split = holdout_split(load_valid(spark, scale_folder("sf0.01"))).persist()
     train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
