@@ -32,6 +32,19 @@ def unpivot_ratings(wide: DataFrame, id_col: str, prefix: str = "restaurant") ->
     return long.select(id_col, "cell.item_id", "cell.rating").where(is_valid_rating("rating"))
 
 
+def pivot_ratings(r: DataFrame, columns: list[int], index: str = "user_id", prefix: str | None = None) -> DataFrame:
+    """A row per ``index`` and a column for each of the stated ids of the other side; repeated pairs are averaged.
+
+    With index "user_id" the columns are restaurants, with "item_id" users; ``prefix`` stands before the
+    ids in their names.  Unrated cells are null.  Ids that are not listed are left out, as is an
+    index that rated none of the listed ones.
+    """
+    other = {"user_id": "item_id", "item_id": "user_id"}[index]
+    prefix = prefix if prefix is not None else {"item_id": "restaurant", "user_id": "user"}[other]
+    wide = r.where(F.col(other).isin(columns)).groupBy(index).pivot(other, columns).agg(F.avg("rating"))
+    return wide.select(index, *(F.col(f"`{c}`").alias(f"{prefix}{c}") for c in columns))
+
+
 def number_lines(wide: DataFrame, line_col: str = "line_no", name: str = "user_id") -> DataFrame:
     """Ids 1..n by line position (the rank of ``line_col``)."""
     return positions(wide, [F.col(line_col).asc()], name="_pos").withColumn(

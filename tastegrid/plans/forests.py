@@ -1,4 +1,4 @@
-"""Random-forest imputation of the taste sheet's targets."""
+"""Random forests: imputing the taste sheet's targets, and reconstructing clusters of complete users."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators.forests import impute_forest
+from tastegrid.operators.reconstruction import reconstruct_clusters
+from tastegrid.plans.base import load_valid
 from tastegrid.sources.files import write_table
-from tastegrid.sources.tables import TASTE_SHEET, read_table
+from tastegrid.sources.tables import TASTE_SHEET, read_clustered_users, read_item_ids, read_table
 
 FEATURES = [f"i{n}" for n in range(6)]
 TARGETS = [f"j{n}" for n in range(6)]
@@ -30,3 +32,8 @@ def impute_forest_targets(spark: SparkSession, folder: str, out: str | None = No
 
 
 impute_forest_targets.last_r2 = None
+
+
+def reconstruct_cluster_forest(spark: SparkSession, folder: str, groups: list[int] | None = None, trees: int = 100) -> DataFrame:
+    """Fitted ratings and R-squared for the complete users of every cluster, or of the given rank groups' clusters."""
+    return reconstruct_clusters(load_valid(spark, folder), read_clustered_users(spark, folder, groups), read_item_ids(spark, folder), trees)

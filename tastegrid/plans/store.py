@@ -17,6 +17,9 @@ from tastegrid.sources import files
 from tastegrid.sources.tables import (DINERS, IMPUTED_CELLS, PREDICTION_REQUESTS, RATING_MATRIX, RATINGS, RESTAURANTS,
                                       SEGMENTS, read_item_ids, read_ratings, read_table, read_user_ids, table_path)
 
+#: Columns that a pivot makes at most.
+MAX_COLUMNS = 10_000
+
 
 def clean_rating_log(spark: SparkSession, folder: str, clean_path: str | None = None,
                      quarantine_path: str | None = None) -> DataFrame:
@@ -113,6 +116,14 @@ def fill_template_two_files(spark: SparkSession, folder: str, out: str | None =
     return answers
 
 
+def pivot_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid ratings as a wide table: a row per user and a column for each restaurant of the catalogue."""
+    items = sorted(r[0] for r in read_item_ids(spark, folder).distinct().limit(MAX_COLUMNS + 1).collect())
+    if len(items) > MAX_COLUMNS:
+        raise ValueError(f"more than {MAX_COLUMNS} restaurants; state the columns of the wide table")
+    return reshape.pivot_ratings(load_valid(spark, folder), items)
+
+
 def prediction_file_errors(spark: SparkSession, folder: str) -> DataFrame:
     return lookup.prediction_file_errors(read_table(spark, folder, IMPUTED_CELLS), load_valid(spark, folder))
 

@@ -42,3 +42,15 @@ def read_user_ids(spark: SparkSession, folder: str) -> DataFrame:
 def read_item_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue restaurant ids."""
     return read_table(spark, folder, RESTAURANTS).select(F.col("item_id").cast("bigint").alias("item_id"))
+
+
+def read_clustered_users(spark: SparkSession, folder: str, groups: list[int] | None = None) -> DataFrame:
+    """(user_id, group_id, cluster_id) of registered users with a cluster, of all rank groups or the given ones only.
+
+    The choice of groups reaches the scan, so other groups' files and row groups are skipped.
+    """
+    seg = read_table(spark, folder, SEGMENTS).where(F.col("cluster_id").isNotNull())
+    if groups is not None:
+        seg = seg.where(F.col("group_id").isin(groups))
+    return seg.select(F.col("user_id").cast("bigint").alias("user_id"), "group_id", "cluster_id").join(
+        read_user_ids(spark, folder), "user_id", "left_semi")
