@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm.texts import numbered, read_documents, with_text_columns
+from tastegrid.operators.common import broadcast_if_small, cut_lineage
 
 #: Documents whose id has this remainder are held out.
 FOLDS, HELD_OUT = 3, 1
-#: The sample that the model is fitted on: about so many documents of each of the most frequent languages.
-PER_LANGUAGE, LANGUAGES = 800, 200
+#: The sample that the model is fitted on: about SAMPLE distinct texts in all, shared among the languages, with
+#: FEWEST to PER_LANGUAGE of each, or all that a rarer language has.  Of each, a passage of up to PASSAGE characters counts.
+SAMPLE, PER_LANGUAGE, FEWEST, PASSAGE = 8000, 800, 5, 4000
 BUCKETS, WIDTH, EPOCHS, RATE = 1 << 15, 16, 4, 0.5
 #: Share of the set-aside texts with the right language that the rejection bound may cost.
 LOST = 0.01
@@ -73,10 +75,11 @@ class LanguageModel:
 def fit(texts: list[str], labels: list[str], seed: int = 11) -> LanguageModel:
     """Stochastic gradient descent over embeddings and softmax; every fifth text calibrates."""
     names = sorted(set(labels))
+    places = {name: i for i, name in enumerate(names)}
     rng = np.random.default_rng(seed)
     examples, aside = [], []
     for k in rng.permutation(len(texts)):
-        text, label = texts[k], names.index(labels[k])
+        text, label = texts[k], places[labels[k]]
         start, length = rng.integers(0, max(1, len(text) - 20)), rng.integers(20, 200)
         for part in (text, text[start:start + length]):
             (aside if k % 5 == 0 else examples).append((part, label))
@@ -109,16 +112,21 @@ def fit(texts: list[str], labels: list[str], seed: int = 11) -> LanguageModel:
 def train(docs: DataFrame) -> LanguageModel | None:
     """A model from ``docs`` (doc_id, text, lang) without the held-out ones; None without labelled texts.
 
-    The sample is drawn by a hash, so it is the same each time.
+    The sample is drawn by a hash of the text, so it is the same each time and copies count once.  Every language
+    gives at least one text.
     """
-    rows = docs.select("text", "lang", F.xxhash64("doc_id", "text", F.lit(5)).alias("draw"), _held_out().alias("held")).where(
+    rows = docs.select("text", "lang", F.xxhash64("text", F.lit(5)).alias("draw"), _held_out().alias("held")).where(
         "NOT held AND lang IS NOT NULL AND text IS NOT NULL")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    if not sizes:
+    sizes = cut_lineage(rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"), F.min("draw").alias("first")))
+    languages = sizes.count()
+    if not languages:
         return None
-    share = F.create_map(*(x for lang, n in sizes for x in (F.lit(lang), F.lit(min(1.0, PER_LANGUAGE / n)))))
-    sample = rows.where(F.pmod("draw", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).select("text", "lang", "draw").collect()
-    sample.sort(key=lambda r: (r.draw, r.lang))
+    wanted = max(FEWEST, min(PER_LANGUAGE, SAMPLE // languages))
+    chosen = (F.pmod("draw", F.lit(1_000_000)) < 1_000_000 * wanted / F.col("n")) | (F.col("draw") == F.col("first"))
+    start = F.pmod("draw", F.greatest(F.length("text") - PASSAGE, F.lit(1))) + 1
+    sample = rows.join(broadcast_if_small(sizes, 100_000), "lang").where(chosen).select(
+        "lang", "draw", F.substring("text", start, F.lit(PASSAGE)).alias("text")).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    sample = sample.orderBy("draw", "lang").collect()
     return fit([r.text for r in sample], [r.lang for r in sample])
 
 

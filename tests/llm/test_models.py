@@ -68,3 +68,15 @@ def test_languages(spark):
     assert language.identify_languages(spark.createDataFrame([], SCHEMA)).count() == 0
     unlabelled = language.identify_languages(frame(spark, [(1, "abc", None, None, None, None)])).first()
     assert (unlabelled.lang_pred, unlabelled.score, unlabelled.rejected) == ("und", 0.0, True)
+
+
+def test_copies_and_many_languages(spark):
+    rows = [(i, "the same few words", "aa", "s", None, None) for i in range(6000)] + [(7000, "ein anderer Satz", "bb", "s", None, None)]
+    assert {r.lang_pred for r in language.identify_languages(frame(spark, rows)).where("doc_id < 7000").collect()} == {"aa"}
+    rng = random.Random(6)
+    parts = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzäöüéñ", k=3)) for _ in range(5)] for i in range(300)}
+    rows = [(i, " ".join(rng.choices(parts[lang], k=60)), lang, "s", None, None) for i, lang in enumerate(sorted(parts) * 12)]
+    model = language.train(frame(spark, rows))
+    assert model.names == sorted(parts)
+    held = [r for r in rows if remainder(r[0], 3) == 1]
+    assert sum(model.names[model.logits(text).argmax()] == lang for _, text, lang, *_ in held) > 0.9 * len(held)
