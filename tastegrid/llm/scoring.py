@@ -31,6 +31,8 @@ FOLDS, HELD_OUT = 7, 2
 #: How many pieces the vocabulary's own scores count as, beside those seen in training.
 PRIOR = 1000.0
 ROUNDS = 2
+#: Characters whose segmentations are summed at a time.
+GROUP = 16384
 MARK = "▁"  # stands before a word in the vocabulary
 
 
@@ -45,47 +47,133 @@ def load_pieces(folder: str) -> dict[str, float]:
     return {piece: weight / total for piece, weight in weights.items()}
 
 
-def lattice(word: str, weights: dict[str, float], longest: int) -> tuple[list[float], list[tuple[int, int, tuple, float]]]:
-    """Forward log sums by position, and the edges (start, end, pieces, log weight) behind them.
+class Lattice:
+    """All segmentations of words into weighted pieces, many words of one length at a time.
 
-    A character that is no piece is spelled in bytes.
+    ``weights`` holds log weights.  A character that is no piece is spelled in bytes.
     """
-    text, get = MARK + word, weights.get
-    n = len(text)
-    forward, edges = [0.0] * (n + 1), []
-    for end in range(1, n + 1):
-        found = []
-        for start in range(max(0, end - longest), end):
-            piece = text[start:end]
-            weight = get(piece)
-            if weight is not None:
-                edges.append((start, end, (piece,), weight))
-                found.append(forward[start] + weight)
-            elif end - start == 1:
-                pieces = tuple(f"<0x{b:02X}>" for b in piece.encode("utf-8", "replace"))
-                weight = sum(weights[p] for p in pieces)
-                edges.append((start, end, pieces, weight))
-                found.append(forward[start] + weight)
-        top = max(found)
-        forward[end] = top + math.log(sum(math.exp(x - top) for x in found)) if len(found) > 1 else top
-    return forward, edges
-
-
-def expected_pieces(words: Iterator[tuple[str, int]], weights: dict[str, float]) -> dict[str, float]:
-    """How often each piece is used, over all segmentations of the counted words."""
-    longest, out = max(map(len, weights)), defaultdict(float)
-    for word, times in words:
-        forward, edges = lattice(word, weights, longest)
-        n = len(forward) - 1
-        backward: list[float] = [-math.inf] * n + [0.0]
-        for start, end, pieces, weight in reversed(edges):
-            through = weight + backward[end]
-            a, b = max(backward[start], through), min(backward[start], through)
-            backward[start] = a + math.log1p(math.exp(b - a)) if b > -math.inf else a
-            share = times * math.exp(forward[start] + through - forward[n])
-            for piece in pieces:
-                out[piece] += share
-    return out
+
+    def __init__(self, weights: dict[str, float]):
+        self.weights, self.names = weights, list(weights)
+        self.log = np.array([*weights.values(), -np.inf])  # the last stands for pieces that don't exist
+        self.longest = max(map(len, self.names))
+        self.seen, self.tables = np.zeros(1 << 22, bool), []
+        for n in range(1, self.longest + 1):
+            places = np.array([i for i, name in enumerate(self.names) if len(name) == n], np.int64)
+            keys = self._keys(_points([self.names[i] for i in places], n).T, n)[-1][0] if len(places) else np.zeros(0, np.uint64)
+            order = np.argsort(keys)
+            self.tables.append((keys[order], places[order]))
+            self.seen[keys >> np.uint64(42)] = True
+
+    @staticmethod
+    def _keys(points: np.ndarray, longest: int) -> list[np.ndarray]:
+        """For each length up to ``longest``: a 64-bit key of the stretch that starts at each place of ``points`` (place, word)."""
+        keys, out = np.zeros(points.shape, np.uint64), []
+        for n in range(1, min(longest, len(points)) + 1):
+            keys = (keys[:len(points) - n + 1] ^ (points[n - 1:] + np.uint64(n))) * np.uint64(0x9E3779B97F4A7C15)
+            keys = keys ^ (keys >> np.uint64(31))
+            out.append(keys * np.uint64(0xD6E8FEB86659FD93))
+        return out
+
+    def _edges(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, dict[int, tuple]]:
+        """Pieces and log weights by start, length less one and word; and the bytes behind places past the vocabulary."""
+        points = _points(words, len(words[0])).T.copy()
+        keys, none = self._keys(points, self.longest), len(self.names)
+        found = np.full((len(points), len(keys), len(words)), none)
+        for n, (key, (table, places)) in enumerate(zip(keys, self.tables)):
+            start, word = np.nonzero(self.seen[key >> np.uint64(42)]) if len(table) else ((), ())
+            if len(start):
+                mine = key[start, word]
+                at = np.minimum(np.searchsorted(table, mine), len(table) - 1)
+                found[start, n, word] = np.where(table[at] == mine, places[at], none)
+        spelled, log = {}, self.log
+        unknown = np.unique(points[found[:, 0] == none])
+        if len(unknown):
+            spelled = {none + 1 + k: tuple(f"<0x{b:02X}>" for b in chr(c).encode("utf-8", "replace")) for k, c in enumerate(unknown.tolist())}
+            log = np.append(log, [sum(self.weights[p] for p in pieces) for pieces in spelled.values()])
+            start, word = np.nonzero(found[:, 0] == none)
+            found[start, 0, word] = none + 1 + np.searchsorted(unknown, points[start, word])
+        return found, log[found], spelled
+
+    def _forward(self, log: np.ndarray) -> np.ndarray:
+        """Log sums over the segmentations of what lies before each place."""
+        n, longest, words = log.shape
+        out = np.zeros((n + 1, words))
+        for end in range(1, n + 1):
+            lengths = np.arange(min(end, longest))
+            out[end] = _log_sum(log[end - 1 - lengths, lengths] + out[end - 1 - lengths])
+        return out
+
+    def _groups(self, words: list[str], longest: int):
+        """Places of the words of each length up to ``longest``, some thousand characters at a time."""
+        sizes = np.array([len(w) for w in words])
+        order = np.argsort(sizes, kind="stable")
+        order = order[sizes[order] <= longest]
+        for same in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+            step = max(1, GROUP // sizes[same[0]]) if len(same) else 1
+            for i in range(0, len(same), step):
+                yield same[i:i + step]
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """The log weight of each word, summed over its segmentations."""
+        words = [MARK + w for w in words]
+        out = np.zeros(len(words))
+        for places in self._groups(words, GROUP):
+            out[places] = self._forward(self._edges([words[i] for i in places])[1])[-1]
+        for i in (i for i, w in enumerate(words) if len(w) > GROUP):
+            out[i] = self._long_score(words[i])
+        return out
+
+    def _long_score(self, word: str) -> float:
+        """The same for a word of any length, holding only a stretch of it."""
+        last, step = np.zeros(1), GROUP // 2
+        for begin in range(0, len(word), step):
+            # Edges that end in this stretch may start before it.
+            early = min(begin, self.longest)
+            log = self._edges([word[begin - early:begin + step]])[1][:, :, 0]
+            sums = np.append(last[len(last) - early - 1:], np.zeros(len(log) - early))
+            for end in range(early + 1, len(log) + 1):
+                lengths = np.arange(min(end, log.shape[1]))
+                sums[end] = _log_sum(log[end - 1 - lengths, lengths] + sums[end - 1 - lengths])
+            last = sums
+        return float(last[-1])
+
+    def expected_pieces(self, words: list[str], times: list[int]) -> dict[str, float]:
+        """How often each piece is used, over all segmentations of the counted words.
+
+        Words beyond GROUP characters are counted stretch by stretch.
+        """
+        parts = [(w[i:i + GROUP], n) for w, n in ((MARK + w, n) for w, n in zip(words, times)) for i in range(0, len(w), GROUP)]
+        words, times = [w for w, _ in parts], np.array([n for _, n in parts], float)
+        total, bytewise = np.zeros(len(self.names) + 1), defaultdict(float)
+        for places in self._groups(words, GROUP):
+            if not len(places):
+                continue
+            found, log, spelled = self._edges([words[i] for i in places])
+            forward = self._forward(log)
+            backward = np.zeros_like(forward)
+            for start in range(len(log) - 1, -1, -1):
+                ends = start + 1 + np.arange(min(log.shape[1], len(log) - start))
+                through = log[start, :len(ends)] + backward[ends]
+                backward[start] = _log_sum(through)
+                share = times[places] * np.exp(forward[start] + through - forward[-1])
+                used = np.bincount(found[start, :len(ends)].ravel(), share.ravel(), len(total))
+                total += used[:len(total)]
+                for k in np.flatnonzero(used[len(total):]):
+                    for piece in spelled[len(total) + k]:
+                        bytewise[piece] += used[len(total) + k]
+        out = {self.names[i]: total[i] for i in np.flatnonzero(total[:-1])}
+        return {p: out.get(p, 0.0) + bytewise.get(p, 0.0) for p in out.keys() | bytewise.keys()}
+
+
+def _points(words: list[str], length: int) -> np.ndarray:
+    """Code points of words of one length, a row each."""
+    return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length).astype(np.uint64)
+
+
+def _log_sum(x: np.ndarray) -> np.ndarray:
+    top = x.max(axis=0)
+    return top + np.log(np.exp(x - top).sum(axis=0))
 
 
 def _text(word: bytes) -> str:
@@ -100,8 +188,10 @@ def train_pieces(words: DataFrame, ends: int, vocabulary: dict[str, float]) -> t
     weights, end = {p: math.log(w) for p, w in vocabulary.items()}, 0.0
     for _ in range(ROUNDS):
         def count(batches: Iterator[pa.RecordBatch], weights: dict = weights) -> Iterator[pa.RecordBatch]:
-            pairs = (x for b in batches for x in zip(map(_text, b.column(0).to_pylist()), b.column(1).to_pylist()))
-            found = expected_pieces(pairs, weights)
+            lattice, found = Lattice(weights), defaultdict(float)
+            for batch in batches:
+                for piece, n in lattice.expected_pieces([_text(w) for w in batch.column(0).to_pylist()], batch.column(1).to_pylist()).items():
+                    found[piece] += n
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.float64())], names=["piece", "n"])
         seen = dict(words.mapInArrow(count, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect())
         total = sum(seen.values()) + ends + PRIOR + 1
@@ -164,9 +254,9 @@ def score_texts(docs: DataFrame, tokenizers: str, key: str | None = None) -> Dat
     weights, end = train_pieces(counts.where("n > 0"), ends, load_pieces(tokenizers))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longest = max(map(len, weights))
+        lattice = Lattice(weights)
         for batch in batches:
-            scores = [lattice(_text(w), weights, longest)[0][-1] / math.log(10) for w in batch.column(0).to_pylist()]
+            scores = lattice.scores([_text(w) for w in batch.column(0).to_pylist()]) / math.log(10)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=["word", "n", "weight"])
 
     weighed = cut_lineage(counts.mapInArrow(weigh, "word binary, n bigint, weight double"))

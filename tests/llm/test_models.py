@@ -8,6 +8,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tastegrid.llm import language, scoring
@@ -20,8 +21,23 @@ def remainder(doc_id, n: int) -> int:
     return 0 if doc_id is None else zlib.crc32(str(doc_id).encode()) % n
 
 
-def test_scores(spark):
-    rows = corpus()
+def plain_score(text: str, weights: dict[str, float], end: float) -> float:
+    """log10 probability of a text, word by word and character by character."""
+    total = end
+    for word in text.translate(LOWER).encode().split():
+        word, sums = "▁" + word.decode(), [0.0]
+        for e in range(1, len(word) + 1):
+            found = [sums[s] + weights[word[s:e]] for s in range(max(0, e - 20), e) if word[s:e] in weights]
+            if word[e - 1] not in weights:
+                found.append(sums[e - 1] + sum(weights[f"<0x{b:02X}>"] for b in word[e - 1].encode()))
+            sums.append(max(found) + math.log(sum(math.exp(x - max(found)) for x in found)))
+        total += sums[-1]
+    return total / math.log(10)
+
+
+def test_scores(spark, monkeypatch):
+    rows, trained, train = corpus(), [], scoring.train_pieces
+    monkeypatch.setattr(scoring, "train_pieces", lambda *given: trained.append(train(*given)) or trained[-1])
     words = [(r[1] or "").translate(LOWER).encode().split() for r in rows]
     counts = Counter(w for r, ws in zip(rows, words) if remainder(r[0], 7) != 2 for w in [*ws, None])
     total = sum(counts.values())
@@ -32,21 +48,32 @@ def test_scores(spark):
         want[(r[0], remainder(r[0], 7) == 2, len(tokens), sum(counts[w] > 0 for w in tokens), total, round(base, 4))] += 1
     got = scoring.score_texts(frame(spark, rows), os.environ["TOKENIZER_DIR"]).collect()
     assert Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in got) == want
-    assert all(-math.inf < r.score < 0 for r in got)
+    assert max(map(len, trained[0][0])) <= 20
+    assert sorted(r.score for r in got) == pytest.approx(sorted(plain_score(r[1] or "", *trained[0]) for r in rows))
     assert scoring.score_texts(spark.createDataFrame([], SCHEMA), os.environ["TOKENIZER_DIR"]).count() == 0
 
 
-def test_lattice_sums_all_segmentations():
-    weights = {"▁": .1, "a": .2, "b": .1, "ab": .3, "▁a": .05, "aba": .01, **{f"<0x{i:02X}>": 1e-4 for i in range(256)}}
-    logs = {k: math.log(v) for k, v in weights.items()}
+WEIGHTS = {"▁": .1, "a": .2, "b": .1, "ab": .3, "▁a": .05, "aba": .01, **{f"<0x{i:02X}>": 1e-4 for i in range(256)}}
+
 
-    def total(text: str) -> float:
-        return 1.0 if not text else sum(weights[text[:n]] * total(text[n:]) for n in range(1, len(text) + 1) if text[:n] in weights)
-    forward, _ = scoring.lattice("abab", logs, 3)
-    assert math.exp(forward[-1]) == pytest.approx(total("▁abab"))
-    assert math.exp(scoring.lattice("é", logs, 3)[0][-1]) == pytest.approx(.1 * 1e-8)
-    seen = scoring.expected_pieces([("abab", 2)], logs)
-    assert sum(len(p) * n for p, n in seen.items()) == pytest.approx(10)
+def test_lattice_sums_all_segmentations(monkeypatch):
+    lattice = scoring.Lattice({k: math.log(v) for k, v in WEIGHTS.items()})
+
+    def splits(text: str) -> list[list[str]]:
+        return [[text[:n], *rest] for n in range(1, len(text) + 1) if text[:n] in WEIGHTS for rest in splits(text[n:])] if text else [[]]
+    words = ["abab", "a", "b", "aabb", "abaababab"]
+    ways = {w: [(math.prod(WEIGHTS[p] for p in way), way) for way in splits("▁" + w)] for w in words}
+    assert np.exp(lattice.scores([*words, "é"])) == pytest.approx([*(sum(x for x, _ in ways[w]) for w in words), .1 * 1e-8])
+    want = Counter()
+    for n, w in enumerate(words):
+        for x, way in ways[w]:
+            for piece in way:
+                want[piece] += (n + 1) * x / sum(x for x, _ in ways[w])
+    assert lattice.expected_pieces(words, [1, 2, 3, 4, 5]) == pytest.approx(want)
+    assert lattice.expected_pieces(["é"], [3]) == pytest.approx({"▁": 3, "<0xC3>": 3, "<0xA9>": 3})
+    whole = lattice.scores(["ab" * 40 + "a"])
+    monkeypatch.setattr(scoring, "GROUP", 20)
+    assert lattice.scores(["ab" * 40 + "a"]) == pytest.approx(whole)
 
 
 def test_languages(spark):
