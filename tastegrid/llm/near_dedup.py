@@ -9,6 +9,10 @@ A band may be shared by a large part of the corpus, so its members are not paire
 with each other.  They are first compared with the least member only.  Once the
 links found that way have formed components, only members of different components
 still have something to tell, and those are compared inside the join itself.
+
+Documents that share boilerplate but little else fill such bands without ever being linked.
+Members of crowded bands are therefore paired by their rarest shingles instead: two
+sets that are similar enough always share one of them, and boilerplate is never among them.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ PERCENT = 75
 BANDS, PER_BAND = 40, 4
 #: The sketch folds a set's so many smallest hashes into a bitmap of so many bits.
 SAMPLES, BITS = 4096, 2048
+#: Bands with more nodes than this are crowded.
+CROWD = 64
+#: Shingles of crowded bands are counted in so many buckets; a bucket's count tells how rare its shingles are.
+BUCKETS = 1 << 20
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -115,6 +123,49 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (shingles * GOLDEN >> np.uint64(65 - BUCKETS.bit_length())).astype(np.int64)
+
+
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the texts' shingles fall into each bucket in use."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for whole in batches:
+        for batch in slices(whole, 0):
+            for text in as_bytes(batch.column(0)):
+                np.add.at(counts, _buckets(shingle_set(text)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The set's rarest shingles, and how many of them suffice to meet larger sets.
+
+    All sets order shingles alike, by their bucket's count.  Of two sets with the least similarity,
+    the first common shingle is then among the result of the larger set and among the
+    first so many of the smaller one: whatever follows it must hold the rest of their intersection.
+    """
+    n = len(shingles)
+    any_size, larger = n + 1 + -PERCENT * n // 100, n + 1 + -2 * PERCENT * n // (100 + PERCENT)
+    return shingles[np.lexsort((shingles, counts[_buckets(shingles)]))[:any_size]], larger
+
+
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """(row, band, leads) for the rarest shingles of ``texts`` (row, text); ``leads`` marks those that suffice to meet larger sets."""
+    counts = np.zeros(BUCKETS, np.int64)
+    rows = texts.select("text").mapInArrow(_count_buckets, "bucket bigint, n bigint").groupBy("bucket").agg(
+        F.sum("n").alias("n")).toArrow()  # at most BUCKETS rows
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
+
+    def make():
+        def compute(column):
+            found = [rarest(shingle_set(text), counts) for text in as_bytes(column)]
+            return {"rare": [shingles.view(np.int64) for shingles, _ in found], "larger": [larger for _, larger in found]}
+        return compute
+    return with_text_columns(texts, ["row"], "rare array<bigint>, larger int", make).select(
+        "row", "larger", F.posexplode("rare").alias("place", "band")).select("row", "band", (F.col("place") < F.col("larger")).alias("leads"))
+
+
 def _links(pairs: DataFrame, members: DataFrame) -> DataFrame:
     side = lambda s: members.select(F.col("row").alias(s), F.col("text").alias(f"text_{s}"))
     return cut_lineage(pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(
@@ -152,14 +203,27 @@ def near_duplicates(docs: DataFrame, key: str | None = None) -> DataFrame:
 
     # What the least members did not settle: bands whose nodes still lie in different components.
     found = cut_lineage(components(links))
-    placed = cut_lineage(shared.join(found, shared["row"] == found["node"], "left").select("band", "row", F.coalesce("component", "row").alias("part")))
-    mixed = cut_lineage(placed.groupBy("band").agg(F.min("part").alias("main"), F.max("part").alias("other")).where("main < other").drop("other"))
-    open_ = cut_lineage(placed.join(mixed, "band").join(members.drop("text"), "row"))
-    end = lambda s: open_.select("band", F.col("main").alias(f"main_{s}"), F.col("row").alias(s), F.col("part").alias(f"part_{s}"),
+    part = F.coalesce("component", "row").alias("part")
+    placed = lambda keys: keys.join(found, keys["row"] == found["node"], "left").select("band", "row", "leads", part)
+    several = lambda keys: cut_lineage(keys.groupBy("band").agg(F.min("part").alias("main"), F.max("part").alias("other"), F.count("*").alias("n")).where(
+        "main < other").drop("other"))
+    banded = cut_lineage(placed(shared.withColumn("leads", F.lit(True))))
+    mixed = several(banded)
+    crowd = cut_lineage(banded.join(mixed.where(F.col("n") > CROWD), "band").select("row").distinct())
+    keyed = banded.join(mixed.where(F.col("n") <= CROWD), "band")
+    if not crowd.isEmpty():
+        rare = cut_lineage(placed(rarest_shingles(members.join(crowd, "row").select("row", "text"))))
+        keyed = keyed.union(rare.join(several(rare), "band"))
+    open_ = cut_lineage(keyed.join(members.drop("text"), "row"))
+
+    # Each pair once, led by the smaller set; members of the main component meet only those outside it.
+    end = lambda s: open_.select(F.col("band").alias(f"band_{s}"), "leads" if s == "a" else F.lit(True).alias("any"), F.col("row").alias(s),
+                                 F.col("part").alias(f"part_{s}"), (F.col("part") == F.col("main")).alias(f"main_{s}"),
                                  F.col("n_shingles").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}"))
-    left, right = end("a").where("part_a <> main_a"), end("b").drop("main_b").withColumnRenamed("band", "band_b")
-    across = left.join(right, (F.col("band") == F.col("band_b")) & (F.col("part_a") != F.col("part_b"))
-                       & ((F.col("part_b") == F.col("main_a")) | (F.col("a") < F.col("b"))) & similar)
+    left, right = end("a").where("leads"), end("b")
+    fits = (F.col("band_a") == F.col("band_b")) & F.expr("part_a <> part_b AND (n_a < n_b OR n_a = n_b AND a < b)") & similar
+    across = left.where("NOT main_a").join(right, fits).select("a", "b").union(
+        left.where("main_a").join(right.where("NOT main_b"), fits).select("a", "b"))
     more = _links(across.select("a", "b").distinct(), members)
     parts = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
     found = cut_lineage(components(parts.union(more)))

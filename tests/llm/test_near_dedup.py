@@ -91,3 +91,34 @@ def test_no_rows_no_words(spark):
     blank = [(1, None, None, None, None, None), (2, " ", None, None, None, None), (None, "", None, None, None, None)]
     got = near_dedup.near_duplicates(frame(spark, blank)).collect()
     assert all(r.kept and r.first and r.component_id == r.doc_id and r.n_shingles == 0 for r in got) and len(got) == 3
+
+
+def test_boilerplate_is_no_candidate(spark, monkeypatch):
+    """Crowded bands: the same groups as brute force, and no pair of texts that share their boilerplate only."""
+    monkeypatch.setattr(near_dedup, "CROWD", 4)
+    rng = random.Random(8)
+    boilerplate = sentence(rng, 150, 10 ** 6)
+    texts = [f"{boilerplate} {sentence(rng, n, 10 ** 6)}" for n in (35, 45, 60) for _ in range(40)]
+    texts += [edited(rng, t, k) for t in texts[::6] for k in (1, 4, 9)]
+    rows = [(i, t, "en", "s", None, None) for i, t in enumerate(texts)]
+    confirmed = []
+    links = near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda pairs, members: confirmed.append(pairs.count()) or links(pairs, members))
+    got = near_dedup.near_duplicates(frame(spark, rows)).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got) == Counter(brute_force(rows)[0])
+    assert sum(confirmed) < 3 * len(rows)
+
+
+def test_similar_sets_share_a_leading_rare_shingle():
+    rng = np.random.default_rng(4)
+    for n in (1, 2, 3, 7, 40, 333):
+        for _ in range(50):
+            pool = rng.integers(0, 1 << 64, 2 * n, np.uint64)
+            a = np.unique(pool[:n])
+            b = np.unique(np.r_[a[rng.integers(0, n // 7 + 1):], pool[n:n + rng.integers(0, n // 7 + 1)]])
+            both = len(np.intersect1d(a, b))
+            counts = rng.integers(0, 9, near_dedup.BUCKETS)
+            if 100 * both >= 75 * (len(a) + len(b) - both):
+                small, large = sorted((a, b), key=len)
+                found, leading = near_dedup.rarest(small, counts)
+                assert set(found[:leading]) & set(near_dedup.rarest(large, counts)[0])
