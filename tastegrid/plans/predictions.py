@@ -23,11 +23,12 @@ from tastegrid.operators.predictors.baseline import baseline_sql, fit_baseline
 from tastegrid.operators.predictors.coclustering import fit_co_clustering, fit_normal
 from tastegrid.operators.predictors.factorization import fit_biased_mf, fit_nmf, fit_svdpp
 from tastegrid.operators.predictors.neighbours import fit_knn
+from tastegrid.operators.predictors.recommending import recommend
 from tastegrid.operators.predictors.slope_one import fit_slope_one
 from tastegrid.operators.similarity import sparse_vectors, top_neighbours
 from tastegrid.plans.base import VALID_RATINGS_SQL, load_valid
 from tastegrid.sources import files
-from tastegrid.sources.tables import PREDICTION_REQUESTS, read_item_ids, read_table
+from tastegrid.sources.tables import PREDICTION_REQUESTS, read_item_ids, read_table, read_user_ids
 
 
 def request_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +106,12 @@ def biased_mf_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return _score(fit_biased_mf(load_valid(spark, folder)), spark, folder)
 
 
+def recommend_restaurants(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """For every registered user, the ``n`` unrated restaurants with the highest biased-MF estimates."""
+    v = cut_lineage(load_valid(spark, folder))
+    return recommend(fit_biased_mf(v), v, read_user_ids(spark, folder), read_item_ids(spark, folder), n)
+
+
 def nmf_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return _score(fit_nmf(load_valid(spark, folder)), spark, folder)
 
