@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import is_valid_rating, item_label
-from tastegrid.operators.common import attach_scalars, catalogue_array
+from tastegrid.operators.catalogue import catalogue_of
 from tastegrid.operators.ordering import positions
 
 
@@ -75,11 +75,10 @@ def rating_vectors(v: DataFrame, width: int = 100) -> DataFrame:
 def complete_grid(v: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Every registered user x every catalogue item, with the valid rating or NULL.
 
-    The catalogue travels to every task as one bounded array and is exploded
-    per user; the grid then meets the ratings in one join on the pair.
+    Each user meets the catalogue in ranges of bounded size, which are exploded;
+    the grid then meets the ratings in one join on the pair.
     """
-    cat = catalogue_array(items)
-    grid = attach_scalars(users.select("user_id").distinct(), cat.select("catalogue")).select(
+    grid = catalogue_of(items).beside(users.select("user_id").distinct()).select(
         "user_id", F.explode("catalogue").alias("item_id"))
     out = grid.join(v.select("user_id", "item_id", "rating"), ["user_id", "item_id"], "left")
     return out.withColumn("is_missing", F.col("rating").isNull())
@@ -88,13 +87,11 @@ def complete_grid(v: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame
 def missing_cells(v: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Cells of registered users with no valid rating.
 
-    Each user's rated items are gathered (bounded by the catalogue) and
-    subtracted from the catalogue array, so no grid of all cells is built
-    before the anti-join.
+    Each user's rated items are gathered and subtracted from each range of the
+    catalogue, so the grid of all cells is never built.
     """
-    cat = catalogue_array(items).select("catalogue")
     rated = v.groupBy("user_id").agg(F.collect_set("item_id").alias("rated"))
     per_user = users.select("user_id").distinct().join(rated, "user_id", "left")
-    per_user = attach_scalars(per_user, cat)
+    per_user = catalogue_of(items).beside(per_user)
     gaps = F.array_except(F.col("catalogue"), F.coalesce(F.col("rated"), F.array().cast("array<bigint>")))
     return per_user.select("user_id", F.explode(gaps).alias("item_id"))
