@@ -2,7 +2,7 @@
 
 Each document gets five counts, two of which reject it by fixed rules.  The others are
 judged against their language and source: a minimum-covariance-determinant estimate
-(concentration steps on the closest three quarters of each group) gives the usual
+(concentration steps on the closest three quarters of each group, from several starts) gives the usual
 centre and spread of a transformed statistic vector, and documents far from it by
 Mahalanobis distance are rejected.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm.texts import SPACE, numbered, read_documents, words_of
-from tastegrid.operators.common import attach_scalars, cut_lineage
+from tastegrid.operators.common import broadcast_if_small, cut_lineage
 
 #: Documents with fewer words, or with more than this percentage of words in repeated windows, fail.
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 20, 30, 8
@@ -29,6 +29,11 @@ FLOORS = (0.08, 0.08, 0.08, 0.08)
 #: Every group counts as having this many further documents from the whole corpus.
 PRIOR = 50.0
 STEPS = 4
+#: Standard deviations between the quartiles of a normal sample.
+NORMAL_QUARTILES = 1.349
+GROUP = ["g_lang", "g_source"]
+#: Estimates of up to so many groups and starts (about 150 bytes each) go to every task; more are joined by a shuffle.
+SMALL_GROUPS = 100_000
 
 
 def _repeated_words(words: str) -> Column:
@@ -96,29 +101,57 @@ def _distance(mean: list[Column], cov: dict[tuple[int, int], Column]) -> tuple[l
 
 
 def _with_distance(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """``rows`` with ``d2``, the squared distance from their group's estimate."""
+    """``rows`` with ``d2``, the squared distance from their group's estimate of each start that ``groups`` holds."""
     _, solved = _distance([F.col(f"m{i}") for i in range(4)], {p: F.lit(0.0) for p in PAIRS})
-    joined = rows.join(groups, ["g_lang", "g_source"])
+    joined = rows.join(broadcast_if_small(groups, SMALL_GROUPS), GROUP)
     for name, column in solved:
         joined = joined.withColumn(name, column)
-    return joined.select(*rows.columns, sum(F.col(f"y{i}") ** 2 for i in range(4)).alias("d2"))
+    return joined.select("start", *rows.columns, sum(F.col(f"y{i}") ** 2 for i in range(4)).alias("d2"))
 
 
 def _estimate(core: DataFrame, factor: float) -> DataFrame:
-    """Centre and Cholesky factor of each group of ``core``, drawn a little to those of all groups together."""
+    """Centre and Cholesky factor of each start and group of ``core``, drawn a little to those of all groups together."""
     sums = [F.count("*").cast("double").alias("n"), *(F.sum(f"x{i}").alias(f"s{i}") for i in range(4)),
             *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"q{i}{j}") for i, j in PAIRS)]
-    groups = core.groupBy("g_lang", "g_source").agg(*sums)
+    groups = cut_lineage(core.groupBy("start", *GROUP).agg(*sums))
     names = ["n", *(f"s{i}" for i in range(4)), *(f"q{i}{j}" for i, j in PAIRS)]
-    groups = attach_scalars(groups, groups.agg(*(F.sum(c).alias(f"all_{c}") for c in names)))
+    whole = groups.groupBy("start").agg(*(F.sum(c).alias(f"all_{c}") for c in names))
+    groups = groups.join(F.broadcast(whole), "start")  # a row per start
     mixed = lambda c: (F.col(c) + PRIOR * F.col(f"all_{c}") / F.col("all_n")) / (F.col("n") + PRIOR)
-    groups = groups.select("g_lang", "g_source", *(mixed(f"s{i}").alias(f"m{i}") for i in range(4)),
+    groups = groups.select("start", *GROUP, *(mixed(f"s{i}").alias(f"m{i}") for i in range(4)),
                            *(mixed(f"q{i}{j}").alias(f"q{i}{j}") for i, j in PAIRS))
     cov = {(i, j): (F.col(f"q{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")) * factor + F.lit(FLOORS[i] ** 2 if i == j else 0.0)
            for i, j in PAIRS}
     for name, column in _distance([F.lit(0.0)] * 4, cov)[0]:
         groups = groups.withColumn(name, column)
-    return cut_lineage(groups.select("g_lang", "g_source", *(f"m{i}" for i in range(4)), *(f"l{i}{j}" for j, i in PAIRS)))
+    return cut_lineage(groups.select("start", *GROUP, *(f"m{i}" for i in range(4)), *(f"l{i}{j}" for j, i in PAIRS)))
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """Each group's first estimates: its medians with the least spreads, then each quartile with the spread between quartiles."""
+    quartiles = rows.groupBy(*GROUP).agg(*(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"p{i}") for i in range(4)))
+    spread = lambda i: F.greatest(F.lit(FLOORS[i]), (F.col(f"p{i}")[2] - F.col(f"p{i}")[0]) / NORMAL_QUARTILES)
+    first = [F.struct(F.lit(start).alias("start"), *(F.col(f"p{i}")[at].alias(f"m{i}") for i in range(4)),
+                      *((F.lit(0.0) if i != j else spread(i) if wide else F.lit(FLOORS[i])).alias(f"l{i}{j}") for j, i in PAIRS))
+             for start, (at, wide) in enumerate(((1, False), (0, True), (1, True), (2, True)))]
+    return cut_lineage(quartiles.select(*GROUP, F.inline(F.array(*first))))
+
+
+def robust_estimates(rows: DataFrame) -> DataFrame:
+    """Each group's estimate: of those that the concentration steps reach from all starts, the one of least determinant.
+
+    ``rows`` has g_lang, g_source and the statistics x0..x3.
+    """
+    groups = _starts(rows)
+    for _ in range(STEPS):
+        near = _with_distance(rows, groups)
+        bound = cut_lineage(near.groupBy("start", *GROUP).agg(F.percentile_approx("d2", CORE, 1000).alias("bound")))
+        core = near.join(broadcast_if_small(bound, SMALL_GROUPS), ["start", *GROUP]).where("d2 <= bound")
+        groups = _estimate(core, CONSISTENCY)
+    # The determinant is the squared product of the factor's diagonal.
+    size = F.round(sum(F.log(f"l{i}{i}") for i in range(4)), 9)
+    best = groups.groupBy(*GROUP).agg(F.min_by(F.struct(*groups.drop(*GROUP).columns), F.struct(size, "start")).alias("best"))
+    return cut_lineage(best.select(*GROUP, "best.*"))
 
 
 def quality_verdicts(docs: DataFrame, key: str | None = None) -> DataFrame:
@@ -134,14 +167,7 @@ def quality_verdicts(docs: DataFrame, key: str | None = None) -> DataFrame:
     group = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("")).alias(f"g_{c}")
     rows = counts.where("NOT base_failed").select(
         "row", group("lang"), group("source"), *(c.alias(f"x{i}") for i, c in enumerate(statistic_vector())))
-    medians = rows.groupBy("g_lang", "g_source").agg(*(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(4)))
-    start = medians.select("*", *(F.lit(FLOORS[i] if i == j else 0.0).alias(f"l{i}{j}") for j, i in PAIRS))
-    groups = cut_lineage(start)
-    for _ in range(STEPS):
-        near = _with_distance(rows, groups)
-        bound = near.groupBy("g_lang", "g_source").agg(F.percentile_approx("d2", CORE, 1000).alias("bound"))
-        groups = _estimate(near.join(bound, ["g_lang", "g_source"]).where("d2 <= bound"), CONSISTENCY)
-    judged = _with_distance(rows, groups).select("row", F.col("d2").alias("distance"))
+    judged = _with_distance(rows, robust_estimates(rows)).select("row", F.col("d2").alias("distance"))
     return counts.join(judged, "row", "left").withColumn("kept", F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(False)))
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tastegrid.llm import exact_dedup, mixing, quality
@@ -55,6 +57,58 @@ def test_quality_rejects_outliers_only(spark):
     assert sum(kept[i] for i in range(60)) >= 59
 
 
+def plain_estimates(groups: dict, start: int) -> dict:
+    """Centre and covariance of each group's array after all concentration steps from one start."""
+    least = np.square(quality.FLOORS)
+    rank = lambda values, share: np.sort(values, axis=0)[max(0, math.ceil(share * len(values)) - 1)]
+    now = {}
+    for g, x in groups.items():
+        spread = np.maximum(quality.FLOORS, (rank(x, 0.75) - rank(x, 0.25)) / quality.NORMAL_QUARTILES)
+        now[g] = rank(x, (0.5, 0.25, 0.5, 0.75)[start]), np.diag(spread ** 2 if start else least)
+    for _ in range(quality.STEPS):
+        core = {}
+        for g, x in groups.items():
+            d = distances(x, *now[g])
+            core[g] = x[d <= rank(d, quality.CORE)]
+        pool = np.concatenate(list(core.values()))
+        for g, x in core.items():
+            n = len(x) + quality.PRIOR
+            mean = (x.sum(0) + quality.PRIOR * pool.mean(0)) / n
+            square = (x.T @ x + quality.PRIOR * (pool.T @ pool) / len(pool)) / n
+            now[g] = mean, (square - np.outer(mean, mean)) * quality.CONSISTENCY + np.diag(least)
+    return now
+
+
+def distances(x, mean, cov):
+    return np.einsum("ni,ij,nj->n", x - mean, np.linalg.inv(cov), x - mean)
+
+
+def test_outlier_verdicts_match_plain_version(spark):
+    # Made-up documents of two sources; one in nine has far more symbols, long words or repeated lines.
+    rng, rows = random.Random(4), []
+    for i in range(400):
+        text = sentence(rng, 30, 90)
+        if i % 9 == 0:
+            text += rng.choice((" # $ %" * 40, " " + "q" * 900, "\nsame line" * 6))
+        rows.append((i, text, "en", f"s{i % 5 // 4}", None, None))
+    got = {r.doc_id: r for r in quality.quality_verdicts(frame(spark, rows)).collect()}
+    groups, members = defaultdict(list), defaultdict(list)
+    for i, text, _, source, *_ in rows:
+        words, chars, symbols, lines, repeated, failed = counts_of(text)
+        if not failed:
+            n = words + 20
+            members[source].append(i)
+            groups[source].append((math.log((chars + 100) / n), math.log1p(symbols / n), math.sqrt(lines / n), repeated / n))
+    groups = {g: np.array(x) for g, x in groups.items()}
+    tried = [plain_estimates(groups, start) for start in range(4)]
+    for g, x in groups.items():
+        best = min((t[g] for t in tried), key=lambda e: round(np.linalg.slogdet(e[1])[1] / 2, 9))
+        for i, d in zip(members[g], distances(x, *best)):
+            assert got[i].distance == pytest.approx(d, rel=1e-6, abs=1e-9)
+            assert got[i].kept == (d <= quality.MAX_DISTANCE)
+    assert any(not r.kept and not r.base_failed for r in got.values())
+
+
 def test_exact_duplicates(spark, rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
