@@ -163,6 +163,24 @@ def test_drawn_tokens_meet_targets(spark):
             assert taken[k] / drawn == pytest.approx(v / sum(lifted.values()), rel=0.1)
 
 
+def test_mix_meets_stated_shares(spark, caplog):
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, 30), ("en", "en", "de")[i % 3], f"s{i % 4}", None, None) for i in range(3000)]
+    shares = {"source": {"s0": 5, "s1": 3, "s2": 2}, "lang": {"en": 0.4, "de": 0.6}}
+    got = mixing.mix_documents(frame(spark, rows), shares=shares).collect()
+    drawn = sum(r.tokens * r.copies for r in got)
+    for dimension, wanted in shares.items():
+        taken = Counter()
+        for r in got:
+            taken[r[dimension]] += r.tokens * r.copies
+        for value, share in wanted.items():
+            assert taken[value] / drawn == pytest.approx(share / sum(wanted.values()), rel=0.1)
+    assert not any(r.kept for r in got if r.source == "s3") and not caplog.records
+    cells = spark.createDataFrame([("s0", "en", "prose", 10.0)], "source string, lang string, topic string, tokens double")
+    targets = {"lang": mixing.stated_totals(cells, "lang", {"en": 1, "fr": 1})}
+    assert mixing.unmet_targets(mixing.rake(cells, targets, rounds=2), targets) == [("lang", "fr", 5.0, 0.0)]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert quality.quality_verdicts(none).count() == 0
