@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tastegrid.operators import similarity
 from tastegrid.operators.clustering import _lloyd, cluster_in_groups, cluster_users, user_features
 from tastegrid.operators.predictors.coclustering import fit_co_clustering
 from tastegrid.operators.predictors.slope_one import fit_slope_one
@@ -184,3 +185,23 @@ def test_neighbour_values_rule():
     assert got[1] == pytest.approx(1.5)
     want5 = (8.0 / 1 + -1.0 / 2) / (1 / 1 + 1 / 2)
     assert got[2] == pytest.approx(want5)
+
+
+@pytest.mark.parametrize("metric", ["cosine", "msd"])
+def test_neighbours_found_in_passes_match_all_pairs(spark, monkeypatch, metric):
+    monkeypatch.setattr(similarity, "FIRST_PASS", 8)
+    monkeypatch.setattr(similarity, "LATER_PASS", 20)
+    rng = np.random.default_rng(0)  # made-up ratings of few values, so that many users are equally similar
+    rated = [(u, i, float(rng.integers(-2, 3))) for u in range(90) for i in rng.choice(6, size=rng.integers(1, 5), replace=False).tolist()]
+    items = spark.range(6).withColumnRenamed("id", "item_id")
+    vecs = sparse_vectors(spark.createDataFrame(rated, "user_id bigint, item_id bigint, rating double"), items)
+    got = {(x.user_id, x.rank): x.neighbour_id for x in top_neighbours(vecs, vecs, metric, k=3, tile=40).collect()}
+    found = {}
+    for x in all_pairs(vecs, metric, tile=25).where("similarity > 0").collect():
+        for a, b in ((x.user_a, x.user_b), (x.user_b, x.user_a)):
+            found.setdefault(a, []).append((-round(x.similarity, 12), b))
+    assert got == {(u, rank): v for u, near in found.items() for rank, (_, v) in enumerate(sorted(near)[:3], 1)}
+
+
+def test_candidates_are_copied_for_each_core_and_not_for_each_thousand_users():
+    assert similarity._blocks(n=100_000, tile=similarity.DEFAULT_TILE, m=100, cores=12) == 12
