@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tastegrid.operators import similarity
+from tastegrid.operators import clustering, similarity
 from tastegrid.operators.clustering import _lloyd, cluster_in_groups, cluster_users, user_features
 from tastegrid.operators.predictors.coclustering import fit_co_clustering
 from tastegrid.operators.predictors.slope_one import fit_slope_one
@@ -134,6 +134,14 @@ def test_cluster_users_laws(spark):
     assert wcss > 0
 
 
+def test_all_starts_share_each_pass_over_the_users(spark, monkeypatch):
+    served = []
+    step = clustering._step
+    monkeypatch.setattr(clustering, "_step", lambda points, centres: served.append(len(centres)) or step(points, centres))
+    cluster_users(_random_features(spark), k=12, restarts=3, max_iter=5)
+    assert served[0] == 3 and len(served) <= 5
+
+
 def test_cluster_in_groups_laws(spark):
     feats = _random_features(spark).selectExpr("user_id", "CAST(user_id % 3 AS INT) AS group_id", "mean_user",
                                                "std_user")
