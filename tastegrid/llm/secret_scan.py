@@ -34,8 +34,11 @@ LEAST_VALUE = 6
 #: What the network reads: so many characters of a candidate at a time, and so many on either side.
 VALUE, AROUND = 64, 24
 WIDTH, FILTERS, EMBEDDING, EPOCHS, BATCH, RATE = 5, 32, 8, 12, 64, 0.003
-#: It is fitted on about so many distinct findings and so many distinct other candidates.
-SAMPLE = 4000
+#: It starts from a fit on about so many distinct findings and so many distinct other candidates.  If there are more,
+#: it then reads all of them, so many at a time and so many times over.
+SAMPLE, PART, ROUNDS = 4000, 8192, 3
+#: Logits are counted in steps of one in so many when the threshold is set on all candidates.
+STEPS = 256
 #: So many made-up secrets, and as many lookalikes, are added.
 EXAMPLES = 2000
 #: Share of the findings set aside for calibration that its threshold must let pass.
@@ -112,9 +115,9 @@ class CharacterNetwork:
         features = np.concatenate([np.take_along_axis(response, top[:, None], 1)[:, 0] for top in tops], 1)
         return windows, seen, tops, features, features @ w["output"] + w["bias"][0]
 
-    def gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
         windows, seen, tops, features, logit = self.forward(x)
-        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y) / len(y)
+        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y) * weight / len(y)
         back = np.outer(error, self.weights["output"]) * (features > 0)
         out = {"output": features.T @ error, "bias": np.array([error.sum()]), "offsets": np.zeros(FILTERS),
                "filters": np.zeros_like(self.weights["filters"]), "embedding": np.zeros_like(self.weights["embedding"])}
@@ -126,38 +129,55 @@ class CharacterNetwork:
             np.add.at(out["embedding"], windows[row, top].reshape(-1), spread.reshape(-1, EMBEDDING))
         return out
 
-    def fit(self, x: np.ndarray, y: np.ndarray, seed: int = 5) -> None:
-        """Adam on shuffled batches; every other finding is read in a foreign context, so that its own shape must tell."""
+    def fit(self, x: np.ndarray, y: np.ndarray, seed: int = 5, epochs: int = EPOCHS, balanced: bool = False) -> None:
+        """Adam on shuffled batches; every other finding is read in a foreign context, so that its own shape must tell.
+
+        If ``balanced``, findings weigh as much as all others together.
+        """
+        weight = np.ones(len(y))
+        if balanced and 0 < y.sum() < len(y):
+            weight = np.where(y > 0, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
         rng, step = np.random.default_rng(seed), 0
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for _ in range(EPOCHS):
+        for _ in range(epochs):
             order = rng.permutation(len(x))
             for at in range(0, len(order), BATCH):
                 part, step = x[order[at:at + BATCH]].copy(), step + 1
                 swapped, others = rng.random(len(part)) < 0.5, x[rng.integers(0, len(x), len(part))]
                 for side in (slice(0, AROUND), slice(AROUND + VALUE, None)):
                     part[swapped, side] = others[swapped, side]
-                for k, g in self.gradients(part, y[order[at:at + BATCH]]).items():
+                for k, g in self.gradients(part, y[order[at:at + BATCH]], weight[order[at:at + BATCH]]).items():
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.001 * (g * g - square[k])
                     self.weights[k] -= RATE * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
 
     def calibrate(self, x: np.ndarray, y: np.ndarray) -> None:
+        """Set the scale and the threshold on candidates and their labels."""
+        self.calibrate_counts(self.logits(x), y, np.ones(len(y)))
+
+    def calibrate_counts(self, logits: np.ndarray, y: np.ndarray, count: np.ndarray) -> None:
         """Scale the logits to the least loss; the threshold is the highest that lets RECALL of the findings pass.
 
-        ``precision`` is the share of findings among the given candidates that pass it.
+        ``count`` candidates have each logit and label.  ``precision`` is the share of findings among those that pass.
         """
-        logits = self.forward(x)[-1]
-        loss = lambda heat: np.logaddexp(0, np.where(y > 0, -logits, logits) * heat).mean()
+        loss = lambda heat: np.average(np.logaddexp(0, np.where(y > 0, -logits, logits) * heat), weights=count)
         self.heat = min((2.0 ** (k / 2) for k in range(-6, 5)), key=loss)
-        chance = self.chance(x)
-        self.threshold = float(np.quantile(chance[y > 0], 1 - RECALL, method="lower"))
-        self.precision = float(y[chance >= self.threshold].mean())
-        logging.getLogger(__name__).info("threshold %.3f, precision %.3f on %d candidates", self.threshold, self.precision, len(y))
+        chance = self.scaled(logits)
+        order = np.flatnonzero(y > 0)[np.argsort(chance[y > 0], kind="stable")]
+        upto = np.cumsum(count[order])
+        self.threshold = float(chance[order[np.searchsorted(upto, np.floor((upto[-1] - 1) * (1 - RECALL)), side="right")]])
+        passed = chance >= self.threshold
+        self.precision = float((y * count)[passed].sum() / count[passed].sum())
+        logging.getLogger(__name__).info("threshold %.3f, precision %.3f on %d candidates", self.threshold, self.precision, count.sum())
+
+    def logits(self, x: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.forward(x[i:i + 256])[-1] for i in range(0, len(x), 256)])
+
+    def scaled(self, logits: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(logits * self.heat, -30, 30)))
 
     def chance(self, x: np.ndarray) -> np.ndarray:
-        parts = [self.forward(x[i:i + 256])[-1] for i in range(0, len(x), 256)]
-        return 1 / (1 + np.exp(-np.clip(np.concatenate(parts) * self.heat, -30, 30)))
+        return self.scaled(self.logits(x))
 
 
 def _encoded(rows: list[Row]) -> tuple[np.ndarray, np.ndarray]:
@@ -165,12 +185,84 @@ def _encoded(rows: list[Row]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([encode(r.before, r.value, r.after) for r in rows]), np.array([r.known for r in rows], float)
 
 
+def _aside(value: str) -> bool:
+    """Whether a value is kept for calibration; copies of a value stay on one side."""
+    return hashlib.md5(value.encode()).digest()[0] % 5 == 0
+
+
+def _parts(found: DataFrame, n: int) -> DataFrame:
+    """All ``n`` candidates as the network reads them, about PART to a row: x, and a byte each for y and aside."""
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = [Row(**r) for r in rows.sort_by([(c, "ascending") for c in ("value", "before", "after")]).to_pylist()]
+        x, y = _encoded(rows)
+        columns = x.tobytes(), y.astype(np.uint8).tobytes(), bytes(_aside(r.value) for r in rows)
+        return pa.table({name: pa.array([c], pa.binary()) for name, c in zip(("x", "y", "aside"), columns)})
+
+    part = F.pmod(F.xxhash64("value", "before", "after"), F.lit(-(-n // PART)))
+    packed = cut_lineage(found.groupBy(part.alias("part")).applyInArrow(pack, "x binary, y binary, aside binary"))
+    return packed.repartition(min(-(-n // PART), 4 * found.sparkSession.sparkContext.defaultParallelism))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield (np.frombuffer(row["x"], np.uint8).reshape(-1, VALUE + 2 * AROUND), np.frombuffer(row["y"], np.uint8).astype(float),
+                   np.frombuffer(row["aside"], np.uint8) > 0)
+
+
+def _fit_parts(network: CharacterNetwork, parts: DataFrame, x: np.ndarray, y: np.ndarray, first: CharacterNetwork | None, sure: bool = False) -> None:
+    """Go on from ``network`` with all candidates that are not set aside: each part moves a copy, and the mean is the next start.
+
+    Every part also reads the examples ``x``, ``y``.  Others than findings are left out if ``sure``, or if ``first`` takes them for secrets.
+    """
+    names = list(network.weights)
+    for number in range(ROUNDS):
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for px, py, aside in _unpacked(batches):
+                use = ~aside & ((py > 0) | (not sure))
+                if first and not sure:
+                    use &= (py > 0) | (first.chance(px) < 0.5)
+                px, py = np.concatenate([px[use], x]), np.concatenate([py[use], y])
+                if len(py):
+                    copy = CharacterNetwork()
+                    copy.weights = {k: w.copy() for k, w in network.weights.items()}
+                    copy.fit(px, py, number, 1, True)
+                    flat = np.concatenate([copy.weights[k].ravel() for k in names])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * len(py)), pa.array(np.full(len(flat), float(len(py))))],
+                                                     names=["at", "weight", "n"])
+        moved = parts.mapInArrow(learn, "at bigint, weight double, n double").groupBy("at").agg(F.sum("weight") / F.sum("n")).collect()
+        if not moved:
+            return
+        flat, start = np.array([w for _, w in sorted(moved)]), 0
+        for k in names:
+            size = network.weights[k].size
+            network.weights[k], start = flat[start:start + size].reshape(network.weights[k].shape), start + size
+
+
+def _calibrate_parts(network: CharacterNetwork, parts: DataFrame, x: np.ndarray, y: np.ndarray, first: CharacterNetwork | None) -> None:
+    """Set the threshold on all candidates that are set aside and the examples ``x``, ``y``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for px, py, use in _unpacked(batches):
+            if first:
+                use = use & ((py > 0) | (first.chance(px) < 0.5))
+            if use.any():
+                step = np.floor(np.clip(network.logits(px[use]), -30, 30) * STEPS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(step), pa.array(py[use])], names=["step", "y"])
+
+    counted = parts.mapInArrow(count, "step bigint, y double").groupBy("step", "y").count().collect()
+    logits, labels, n = (np.array([r[i] for r in counted], float) for i in range(3))
+    logits, labels = np.concatenate([logits / STEPS, network.logits(x) if len(x) else []]), np.concatenate([labels, y])
+    if len(set(labels)) == 2:
+        network.calibrate_counts(logits, labels, np.concatenate([n, np.ones(len(y))]))
+
+
 def train(found: DataFrame, examples: Sequence[tuple[bool, str, str, str]] = ()) -> CharacterNetwork | None:
     """A network from candidates (known, before, value, after) and further examples; None if there are not both kinds to learn from.
 
-    Copies count once, so a text repeated in many documents neither crowds out the others nor fills the sample.
+    Copies count once, so a text repeated in many documents neither crowds out the others nor fills the first fit.
+    Where a first fit can't hold all candidates, weights and threshold are then learned from all of them, in parts.
     """
-    head = F.substring("value", 1, VALUE)  # the fitted sample has one row per candidate; scoring reads all of each
+    head = F.substring("value", 1, VALUE)  # fitting has one row per candidate; scoring reads all of each
     found = found.select("known", "before", head.alias("value"), "after").distinct()
     sizes = dict(found.groupBy("known").count().collect())
     if not sizes or not examples and (len(sizes) < 2 or min(sizes.values()) < 10):
@@ -178,24 +270,32 @@ def train(found: DataFrame, examples: Sequence[tuple[bool, str, str, str]] = ())
     draw = F.pmod(F.xxhash64("before", "value", "after"), F.lit(1_000_000))
     share = F.when(F.col("known"), min(1.0, SAMPLE / sizes.get(True, 1))).otherwise(min(1.0, SAMPLE / sizes.get(False, 1)))
     rows = found.where(draw < share * 1_000_000).collect()
+    parts = _parts(found, sum(sizes.values())) if max(sizes.values()) > SAMPLE else None
+    made_up, first = [], None
     if examples:
         # What no pattern covers may still be a secret: a first network, fitted on sure labels, says which to leave out.
         made_up = [Row(known=k, before=b, value=v[:VALUE], after=a) for k, b, v, a in examples]
         sure, unsure = made_up + [r for r in rows if r.known], [r for r in rows if not r.known]
         first = CharacterNetwork()
         first.fit(*_encoded(sure))
+        if parts:
+            _fit_parts(first, parts, *_encoded(made_up), None, sure=True)
         rows = sure + [r for r, c in zip(unsure, first.chance(_encoded(unsure)[0]) if unsure else ()) if c < 0.5]
     if len({r.known for r in rows}) < 2:
         return None
     rows.sort(key=lambda r: (r.value, r.before, r.after, r.known))
     x, y = _encoded(rows)
-    # Copies of a value stay on one side.
-    aside = np.array([hashlib.md5(r.value.encode()).digest()[0] % 5 == 0 for r in rows])
+    aside = np.array([_aside(r.value) for r in rows])
     if len(set(y[~aside])) < 2 or len(set(y[aside])) < 2:
         aside[:] = False
     network = CharacterNetwork()
     network.fit(x[~aside], y[~aside])
     network.calibrate(*(x[aside], y[aside]) if aside.any() else (x, y))
+    if parts:
+        x, y = _encoded(made_up) if made_up else (np.zeros((0, VALUE + 2 * AROUND), np.uint8), np.zeros(0))
+        side = np.array([_aside(r.value) for r in made_up], bool)
+        _fit_parts(network, parts, x[~side], y[~side], first)
+        _calibrate_parts(network, parts, x[side], y[side], first)
     return network
 
 

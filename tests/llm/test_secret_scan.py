@@ -98,3 +98,18 @@ def test_threshold_keeps_recall_where_kinds_overlap():
     passed = network.chance(x) >= network.threshold
     assert passed[y > 0].mean() >= secret_scan.RECALL
     assert network.precision == y[passed].mean()
+
+
+def test_every_candidate_is_learned_from(spark, monkeypatch):
+    # Made-up candidates, more than the first fit holds: hex findings beside host names.
+    rng = random.Random(4)
+    rows = [(True, "token = ", "".join(rng.choices("0123456789abcdef", k=32)), " end") for _ in range(400)]
+    rows += [(False, "see ", f"mail{i}.example-host.com", " for more") for i in range(900)]
+    monkeypatch.setattr(secret_scan, "SAMPLE", 30)
+    counted, calibrate = [], secret_scan.CharacterNetwork.calibrate_counts
+    monkeypatch.setattr(secret_scan.CharacterNetwork, "calibrate_counts", lambda self, logits, y, n: (counted.append((y * n).sum()), calibrate(self, logits, y, n)))
+    network = secret_scan.train(spark.createDataFrame(rows, "known boolean, before string, value string, after string"))
+    assert counted[-1] == sum(hashlib.md5(r[2].encode()).digest()[0] % 5 == 0 for r in rows if r[0])
+    x = np.concatenate([secret_scan.encode(*r[1:]) for r in rows])
+    passed = network.chance(x) >= network.threshold
+    assert passed[:400].mean() > 0.95 and passed[400:].mean() < 0.02
