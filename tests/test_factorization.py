@@ -30,6 +30,19 @@ def test_user_vectors_are_ridge_solutions():
             assert np.allclose(w, p + z)
 
 
+def test_nonnegative_vectors_from_normal_matrices(monkeypatch):
+    """Users solved a few at a time get what plain updates over their own ratings give."""
+    monkeypatch.setattr(factorization, "NORMALS", 2 * 3 * 3)
+    rng = np.random.default_rng(4)
+    sizes, q, e = np.array([1, 5, 2, 5, 3]), rng.random((16, 3)), 20 * rng.random(16)
+    got = solve_users(sizes, e, q, q, Shape(3, 0.06, nonnegative=True))
+    for w, rows in zip(got, np.split(np.arange(16), np.cumsum(sizes)[:-1])):
+        want = np.ones(3)
+        for _ in range(factorization.UPDATES):
+            want *= q[rows].T @ e[rows] / (q[rows].T @ (q[rows] @ want) + 0.06 * len(rows) * want + 1e-12)
+        assert np.allclose(w, want)
+
+
 def test_joined_factors_agree_with_shipped_ones(spark, monkeypatch):
     v = load_valid(spark, scale_folder("sf0.001")).select("user_id", "item_id", "rating")
     scores = lambda: [r.prediction for r in fit_biased_mf(v, factors=4, epochs=2).predict(v).orderBy("user_id", "item_id").collect()]
