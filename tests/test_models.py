@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tastegrid.operators import clustering, similarity
 from tastegrid.operators.clustering import _lloyd, cluster_in_groups, cluster_users, user_features
@@ -211,5 +212,32 @@ def test_neighbours_found_in_passes_match_all_pairs(spark, monkeypatch, metric):
     assert got == {(u, rank): v for u, near in found.items() for rank, (_, v) in enumerate(sorted(near)[:3], 1)}
 
 
+def test_packed_candidates_are_small_and_serve_several_passes(spark, monkeypatch):
+    """Four users a pack and nine blocks on four cores; neighbours come with their rating and a number of their own."""
+    rng = np.random.default_rng(1)  # made-up ratings
+    rated = {u: {i: float(rng.integers(-2, 3)) for i in rng.choice(20, size=8, replace=False).tolist()} for u in range(90)}
+    items = spark.range(20).withColumnRenamed("id", "item_id")
+    vecs = sparse_vectors(spark.createDataFrame([(u, i, r) for u in rated for i, r in rated[u].items()], "user_id bigint, item_id bigint, rating double"), items)
+    vecs = vecs.withColumn("own", F.col("user_id") * 0.5).persist()
+    pack = similarity._packed(vecs.unionByName(vecs.withColumn("user_id", F.col("user_id") + 100)), []).agg(F.sum(F.length("pack")), F.sum("n")).first()
+    assert pack[1] == 180 and pack[0] < 180 * 8 * 12 / 2  # half of four bytes an item and eight a rating
+    for name, value in (("COLUMNS", 4), ("FIRST_PASS", 8), ("LATER_PASS", 20)):
+        monkeypatch.setattr(similarity, name, value)
+    assert len(similarity._passes(similarity._packed(vecs, []))) > 2
+    asked = vecs.withColumn("req", F.array(F.lit(3), F.lit(7)))
+    got = similarity.item_neighbours(asked, vecs, "msd", k=3, tile=10, terms=("val", "own")).collect()
+    want = {}
+    for u in rated:
+        for item in (3, 7):
+            near = []
+            for v in rated:
+                both = rated[u].keys() & rated[v].keys()
+                if v != u and item in rated[v] and both:
+                    near.append((-round(1 / (1 + sum((rated[u][i] - rated[v][i]) ** 2 for i in both) / len(both)), 12), v))
+            want |= {(u, item, rank): (v, rated[v][item], v * 0.5) for rank, (_, v) in enumerate(sorted(near)[:3], 1)}
+    assert {(r.user_id, r.req_idx, r["rank"]): (r.neighbour_id, r.val, r.own) for r in got} == want
+    vecs.unpersist()
+
+
 def test_candidates_are_copied_for_each_core_and_not_for_each_thousand_users():
     assert similarity._blocks(n=100_000, tile=similarity.DEFAULT_TILE, m=100, cores=12) == 12
