@@ -166,6 +166,17 @@ def test_group_clusters_keep_their_number():
         assert wcss == pytest.approx(d.min(1).sum())
 
 
+def test_points_of_resting_centres_meet_only_moved_ones(monkeypatch):
+    met = []
+    nearest = clustering._nearest
+    monkeypatch.setattr(clustering, "_nearest", lambda x, centres, *found: met.append(len(x) * len(centres)) or nearest(x, centres, *found))
+    x = np.random.default_rng(2).normal(size=(2000, 2))  # made-up points
+    labels, centres, _ = _lloyd(x, 1000, np.random.default_rng(3), 300)
+    d = ((x[:, None, :] - centres[None]) ** 2).sum(2)
+    assert (d[np.arange(len(x)), labels] <= d.min(1) + 1e-12).all()
+    assert met[0] == 2000 * 1000 and met[-1] < met[0] / 20
+
+
 def test_user_features_single_rating_has_zero_deviation(spark):
     r, _ = _frames(spark)
     f = {x.user_id: x for x in user_features(r).collect()}
