@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tastegrid.operators.profiles import comparison_core, dense_core
 from tastegrid.plans import profiles as P
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
@@ -58,3 +60,13 @@ def test_profile_matches_sql(spark, name, scale):
     folder = os.path.join(data_dir(), scale)
     job, sql = JOBS[name]
     assert_same_rows(job(spark, folder), duck_for(folder), sql)
+
+
+@pytest.mark.parametrize("core, rows", [(dense_core, 6), (comparison_core, 30)])
+def test_users_are_counted_without_a_join(spark, capsys, core, rows):
+    users = spark.range(10).withColumnRenamed("id", "user_id")
+    v = users.select("user_id", F.explode(F.sequence(F.lit(0), "user_id")).alias("item_id"), F.lit(1.0).alias("rating"))
+    found = core(v, 4)
+    assert found.count() == rows and found.agg(F.min("user_id")).first()[0] == 4
+    found.explain()
+    assert capsys.readouterr().out.count("LeftSemi") == 1  # restaurants only
